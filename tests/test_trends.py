@@ -1,0 +1,13 @@
+import pytest
+
+from epitrend.plans import reference_sql, trends
+from tests.compare import assert_same
+
+SCALES = ["sf0.001", "sf0.01", "odd"]
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_trend_categories_matches_sql(spark, data_dir, scale):
+    root = f"{data_dir}/{scale}"
+    sql = reference_sql.statements()["trend_categories"]
+    assert_same(trends.trend_categories(spark, root), root, sql)
