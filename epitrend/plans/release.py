@@ -214,28 +214,49 @@ def current_index(rel: Release) -> DataFrame:
     return idx.latest_version(versions)
 
 
+def _read_marker(spark: SparkSession, path: str) -> str | None:
+    if not index_store.path_exists(spark, path):
+        return None
+    row = spark.read.text(path).first()
+    return row[0] if row else None
+
+
+def _write_marker(spark: SparkSession, path: str, value: str) -> None:
+    spark.createDataFrame([(value,)], "value string").coalesce(1).write.mode("overwrite").text(path)
+
+
 def advance(rel: Release, manifest: DataFrame, now: dt.datetime | None = None) -> str | None:
-    """Add a new index version for this release, at most once."""
+    """Add a new index version for this release, exactly once.
+
+    The version's path is recorded as pending before it is written and as
+    done after; a rerun finding a pending version that was completely
+    written only records it as done instead of adding another.
+    """
     if not rel.production:
         return None
-    marker = f"{rel.folder}/_index_version"
-    if index_store.path_exists(rel.spark, marker):
-        return rel.spark.read.text(marker).first()[0]
+    done_marker = f"{rel.folder}/_index_version"
+    pending_marker = f"{rel.folder}/_index_pending"
+    done = _read_marker(rel.spark, done_marker)
+    if done:
+        rel.written.append(("index_version", done))
+        return done
+    pending = _read_marker(rel.spark, pending_marker)
+    if pending and index_store.path_exists(rel.spark, f"{pending}/_SUCCESS"):
+        _write_marker(rel.spark, done_marker, pending)
+        rel.written.append(("index_version", pending))
+        return pending
     run_date = runs.utc_run_date("run_instant")
     info = review_week(rel, manifest).agg(F.min(run_date).alias("d"), F.count_distinct(run_date).alias("n")).first()
     if info["n"] > 1:
         warnings.warn(f"winning runs span {info['n']} UTC run dates; using the earliest", stacklevel=2)
     friday = release_friday_of(rel.today)
     update = rel.spark.createDataFrame([(friday, info["d"])], idx.INDEX_SCHEMA)
-    current = current_index(rel)
-    if rel.resume:
-        present = current.where((F.col("release_date") == F.lit(friday)) & (F.col("run_date") == F.lit(info["d"])))
-        if present.limit(1).count() == 1:
-            return None
-    new_index = idx.upsert(current, update)
+    new_index = idx.upsert(current_index(rel), update)
     stamp = now or dt.datetime.now(dt.timezone.utc)
-    path = index_store.write_version(new_index, rel.index_folder(), stamp)
-    rel.spark.createDataFrame([(path,)], "value string").coalesce(1).write.mode("overwrite").text(marker)
+    path = f"{rel.index_folder()}/version={index_store.version_name(stamp)}"
+    _write_marker(rel.spark, pending_marker, path)
+    index_store.write_version(new_index, rel.index_folder(), stamp)
+    _write_marker(rel.spark, done_marker, path)
     rel.written.append(("index_version", path))
     return path
 
