@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from epitrend.operators import runs
-from epitrend.sources.tables import read_table
+from epitrend.sources.tables import read_table, row_count, table_path
 
 DEFAULT_PRODUCTION_DATE = "2025-01-29"
 
@@ -35,4 +35,9 @@ def winners(
     production_date=None,
 ) -> Winners:
     meta = table(spark, root, "run_metadata")
-    return Winners(runs.latest_runs(meta, lo, hi, production_date), meta.count())
+    return Winners(runs.latest_runs(meta, lo, hi, production_date), document_count(spark, root))
+
+
+def document_count(spark: SparkSession, root: str) -> int:
+    """Number of metadata documents: a proven upper bound on winning runs."""
+    return row_count(spark, table(spark, root, "run_metadata"), table_path(root, "run_metadata"))

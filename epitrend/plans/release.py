@@ -41,6 +41,7 @@ from epitrend.plans.draws import require_task_rows
 from epitrend.plans.inputs import Winners, table
 from epitrend.plans.manifest import MANIFEST_COLUMNS, manifest_frame, run_metadata_status
 from epitrend.plans.release_index import DEFAULT_TODAY
+from epitrend.plans.snapshots import require_snapshots
 from epitrend.session import checkpoint_root
 from epitrend.sources import index_store
 from epitrend.sources import sinks
@@ -175,9 +176,7 @@ def write_review(rel: Release, manifest: DataFrame, merged_summaries: DataFrame)
     )
     previous, cutoff = snap.lookback_dates(r)
     obs = table(rel.spark, rel.root, "observations")
-    for d in (r, previous):
-        if obs.where(snap.has_rows(obs, d)).limit(1).count() == 0:
-            raise FileNotFoundError(f"no observation snapshot dated {d}")
+    require_snapshots(obs, r, previous)
     comparison = snap.compare_snapshots(
         snap.format_snapshot(obs, r, cutoff, "raw_obs_data"),
         snap.format_snapshot(obs, previous, cutoff, "raw_obs_data_prev_wk"),

@@ -25,10 +25,18 @@ def format_snapshot(
     )
 
 
-def require_snapshot(obs: DataFrame, snapshot_date) -> None:
-    """Fail when no row of the snapshot exists; there is no fallback date."""
-    if obs.where(snap.has_rows(obs, snapshot_date)).limit(1).count() == 0:
-        raise FileNotFoundError(f"no observation snapshot dated {snapshot_date}")
+def require_snapshots(obs: DataFrame, *dates) -> None:
+    """Fail when a snapshot has no rows; there is no fallback date.
+
+    One job over the ``report_date`` column, whose filter reaches the scan.
+    """
+    found = {
+        r[0]
+        for r in obs.where(F.col("report_date").isin(*dates)).select("report_date").distinct().collect()
+    }
+    missing = [d for d in dates if d not in found]
+    if missing:
+        raise FileNotFoundError(f"no observation snapshot dated {', '.join(map(str, missing))}")
 
 
 def snapshot_comparison(
@@ -39,8 +47,7 @@ def snapshot_comparison(
     previous_date, cutoff = snap.lookback_dates(r)
     obs = table(spark, root, "observations")
     if check:
-        require_snapshot(obs, r)
-        require_snapshot(obs, previous_date)
+        require_snapshots(obs, r, previous_date)
     current = snap.format_snapshot(obs, r, cutoff, "raw_obs_data")
     previous = snap.format_snapshot(obs, previous_date, cutoff, "raw_obs_data_prev_wk")
     return snap.compare_snapshots(current, previous)

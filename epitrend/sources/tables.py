@@ -85,6 +85,36 @@ def required_columns(name: str) -> dict[str, str]:
     return dict(REQUIRED[name])
 
 
+_ROW_COUNTS: dict[tuple, int] = {}
+
+
+def _content_key(spark: SparkSession, path: str) -> tuple | None:
+    """Total bytes, file count and modification time of a path, or None."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(p):
+        return None
+    summary = fs.getContentSummary(p)
+    return (path, summary.getLength(), summary.getFileCount(), fs.getFileStatus(p).getModificationTime())
+
+
+def row_count(spark: SparkSession, df: DataFrame, path: str) -> int:
+    """Row count of a stored table, remembered while its files stay the same.
+
+    Counting a Parquet table reads only footers, and the result is reused by
+    later jobs in the same session as long as the table's size, file count
+    and modification time are unchanged.
+    """
+    key = _content_key(spark, path)
+    if key is not None and key in _ROW_COUNTS:
+        return _ROW_COUNTS[key]
+    n = df.count()
+    if key is not None:
+        _ROW_COUNTS[key] = n
+    return n
+
+
 def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
