@@ -35,11 +35,14 @@ def with_instant(meta: DataFrame, name: str = "run_instant") -> DataFrame:
     return meta.withColumn(name, run_at_instant(F.col("run_at")))
 
 
+def ntz_literal(value: dt.datetime) -> Column:
+    """A UTC wall-clock literal, built from text so no time zone can shift it."""
+    return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")
+
+
 def in_window(instant: Column, lo, hi) -> Column:
     lo_ts, hi_ts = window_bounds(lo, hi)
-    return instant.between(
-        F.lit(lo_ts).cast("timestamp_ntz"), F.lit(hi_ts).cast("timestamp_ntz")
-    )
+    return instant.between(ntz_literal(lo_ts), ntz_literal(hi_ts))
 
 
 def valid_runs(meta: DataFrame, lo=DEFAULT_LO, hi=DEFAULT_HI) -> DataFrame:
