@@ -320,3 +320,24 @@ def test_review_and_rt_overlay_on_national_focus(spark, tmp_path):
         ["AA 50% Width", "AA 95% Width", "AA Median", "US 50% Width", "US 95% Width", "US Median"]
     )
     assert all(math.isclose(r.value, 1.1) for r in got if r.label.endswith("Median"))
+
+
+def test_category_transitions_pair_consecutive_weeks(spark, tmp_path):
+    from epitrend.plans import trends
+
+    weeks = [D(2025, 1, 15), D(2025, 1, 22), D(2025, 2, 5)]
+    meta, summaries, samples = [], [], []
+    shares = {weeks[0]: 0.95, weeks[1]: 0.05, weeks[2]: 0.5}
+    for i, week in enumerate(weeks):
+        job = f"job-{i}"
+        meta.append(meta_row(job, "t1", "COVID-19", "AA", week, f"{week}T10:00:00Z"))
+        final = week - dt.timedelta(days=2)
+        summaries.append((job, "t1", "AA", "COVID-19", "processed_obs_data", 1, final, 10.0, None, None, None))
+        above = int(shares[week] * 20)
+        for k in range(20):
+            value = 1.5 if k < above else 0.5
+            samples.append((job, "t1", "AA", "COVID-19", final, 1, "Rt", 1, k, k, value))
+    root = write_tables(spark, str(tmp_path), {"run_metadata": meta, "summaries": summaries, "samples": samples})
+    got = [tuple(r) for r in trends.category_transitions(spark, root).collect()]
+    # 2025-01-15 -> 2025-01-22 pair; 2025-02-05 has no week before it
+    assert got == [("COVID-19", "Growing", "Declining", 1)]
