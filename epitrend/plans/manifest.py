@@ -4,14 +4,14 @@ from __future__ import annotations
 
 import warnings
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from epitrend.functions.calendar import release_friday
 from epitrend.functions.run_time import run_at_instant, run_at_status
 from epitrend.operators import runs
 from epitrend.operators.combine import one_row
-from epitrend.plans.inputs import DEFAULT_PRODUCTION_DATE, table, winners
+from epitrend.plans.inputs import DEFAULT_PRODUCTION_DATE, document_count, table, winners
 
 MANIFEST_COLUMNS = (
     "job_id",
@@ -79,12 +79,25 @@ def run_metadata_status(meta: DataFrame) -> DataFrame:
 
 
 def validate_run_metadata(spark: SparkSession, root: str) -> DataFrame:
-    """Check each metadata document; report its status and the copy it duplicates."""
+    """Check each metadata document; report its status and the copy it duplicates.
+
+    The smallest and second-smallest path of each task come from two
+    grouped minima (partial aggregates), so a document copied many times is
+    never gathered into one task.
+    """
     meta = run_metadata_status(table(spark, root, "run_metadata"))
-    w = Window.partitionBy("job_id", "task_id")
+    task = list(runs.TASK_KEY)
+    n_docs = document_count(spark, root)
+    first = meta.groupBy(*task).agg(F.min("path").alias("_first"))
+    second = (
+        meta.join(runs.bounded_broadcast(first, n_docs), task)
+        .where(F.col("path") > F.col("_first"))
+        .groupBy(*task)
+        .agg(F.min("path").alias("_second"))
+    )
     return (
-        meta.withColumn("_first", F.min("path").over(w))
-        .withColumn("_second", F.min(F.when(F.col("path") > F.col("_first"), F.col("path"))).over(w))
+        meta.join(runs.bounded_broadcast(first, n_docs), task, "left")
+        .join(runs.bounded_broadcast(second, n_docs), task, "left")
         .select(
             "path",
             "job_id",
@@ -176,21 +189,20 @@ def rerun_audit(spark: SparkSession, root: str, lo=runs.DEFAULT_LO, hi=runs.DEFA
     """Per disease, jurisdiction and week: competing runs, the winner, and ties."""
     meta = table(spark, root, "run_metadata")
     key = list(runs.SERIES_RUN_KEY)
+    n_docs = document_count(spark, root)
     valid = runs.valid_runs(meta, lo, hi)
-    top = Window.partitionBy(*key)
-    ranked = valid.withColumns(
-        {
-            "_max": F.max("run_instant").over(top),
-            "_rank": F.row_number().over(top.orderBy(*runs.winner_order())),
-        }
-    )
-    per_key = ranked.groupBy(*key).agg(
+    # Grouped aggregates only (each partial per map task), so a key with
+    # very many reruns is never gathered into one task.
+    per_key = valid.groupBy(*key).agg(
         F.count_distinct("job_id", "task_id").alias("runs"),
-        F.max(F.when(F.col("_rank") == 1, F.col("job_id"))).alias("win_job_id"),
-        F.max(F.when(F.col("_rank") == 1, F.col("task_id"))).alias("win_task_id"),
-        F.count_distinct(
-            F.when(F.col("run_instant") == F.col("_max"), F.col("job_id")), F.col("task_id")
-        ).alias("_at_max"),
+        F.max(F.struct("run_instant", "job_id", "task_id")).alias("_win"),
+    )
+    latest = per_key.select(*key, F.col("_win.run_instant").alias("_max"))
+    at_max = (
+        valid.join(runs.bounded_broadcast(latest, n_docs), key)
+        .where(F.col("run_instant") == F.col("_max"))
+        .groupBy(*key)
+        .agg(F.count_distinct("job_id", "task_id").alias("_at_max"))
     )
     invalid = (
         runs.with_instant(meta)
@@ -198,14 +210,18 @@ def rerun_audit(spark: SparkSession, root: str, lo=runs.DEFAULT_LO, hi=runs.DEFA
         .groupBy(*key)
         .agg(F.count(F.lit(1)).alias("invalid_docs"))
     )
-    return per_key.join(invalid, key, "left").select(
-        *key,
-        "runs",
-        F.coalesce(F.col("invalid_docs"), F.lit(0)).cast("bigint").alias("invalid_docs"),
-        "win_job_id",
-        "win_task_id",
-        (F.col("_at_max") > 1).alias("tied"),
-        (F.col("runs") - 1).alias("superseded"),
+    return (
+        per_key.join(at_max, key, "left")
+        .join(invalid, key, "left")
+        .select(
+            *key,
+            "runs",
+            F.coalesce(F.col("invalid_docs"), F.lit(0)).cast("bigint").alias("invalid_docs"),
+            F.col("_win.job_id").alias("win_job_id"),
+            F.col("_win.task_id").alias("win_task_id"),
+            (F.col("_at_max") > 1).alias("tied"),
+            (F.col("runs") - 1).alias("superseded"),
+        )
     )
 
 
