@@ -28,9 +28,33 @@ def _group(c: Column, i: int) -> Column:
     return F.regexp_extract(c, RUN_AT_PATTERN, i)
 
 
+def _instant_sql(name: str) -> str:
+    """The same expression as :func:`run_at_instant`, as SQL over a named column."""
+    c = f"`{name}`"
+    pat = RUN_AT_PATTERN.replace("\\", "\\\\")
+
+    def g(i: int) -> str:
+        return f"regexp_extract({c}, '{pat}', {i})"
+
+    local = (
+        f"try_make_timestamp_ntz(int({g(1)}), int({g(2)}), int({g(3)}), "
+        f"int({g(4)}), int({g(5)}), cast({g(6)} AS decimal(16,6)))"
+    )
+    offset = (
+        f"CASE WHEN {g(7)} = 'Z' THEN 0 ELSE "
+        f"(CASE WHEN {g(8)} = '-' THEN -1 ELSE 1 END) * (int({g(9)}) * 60 + int({g(10)})) END"
+    )
+    return f"CASE WHEN {c} RLIKE '{pat}' THEN timestampadd(MINUTE, -({offset}), {local}) END"
+
+
 def run_at_instant(run_at: Column | str) -> Column:
-    """UTC instant of a ``run_at`` string, or null when it is not valid."""
-    c = F.col(run_at) if isinstance(run_at, str) else run_at
+    """UTC instant of a ``run_at`` string, or null when it is not valid.
+
+    Given a column name, the expression is parsed by Spark in one step.
+    """
+    if isinstance(run_at, str):
+        return F.expr(_instant_sql(run_at)).cast("timestamp_ntz")
+    c = run_at
     matches = c.rlike(RUN_AT_PATTERN)
     local = F.try_make_timestamp_ntz(
         _group(c, 1).cast("int"),

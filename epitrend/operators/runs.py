@@ -32,7 +32,7 @@ def window_bounds(lo, hi) -> tuple[dt.datetime, dt.datetime]:
 
 def with_instant(meta: DataFrame, name: str = "run_instant") -> DataFrame:
     """Add the UTC instant of ``run_at`` (null when invalid)."""
-    return meta.withColumn(name, run_at_instant(F.col("run_at")))
+    return meta.withColumn(name, run_at_instant("run_at"))
 
 
 def ntz_literal(value: dt.datetime) -> Column:

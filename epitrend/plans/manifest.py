@@ -103,7 +103,7 @@ def validate_run_metadata(spark: SparkSession, root: str) -> DataFrame:
             "job_id",
             "task_id",
             "status",
-            F.when(F.col("status") == "ok", run_at_instant(F.col("run_at"))).alias("run_at_utc"),
+            F.when(F.col("status") == "ok", run_at_instant("run_at")).alias("run_at_utc"),
             F.when(F.col("path") == F.col("_first"), F.col("_second"))
             .otherwise(F.col("_first"))
             .alias("duplicate_of"),

@@ -119,14 +119,31 @@ def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
+_TABLES: dict[tuple, DataFrame] = {}
+
+
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read one input table and check its required columns.
 
     Columns whose stored type differs from the declared one (for example a
     dictionary-encoded category, or an INT count) are cast at this boundary;
-    everything else passes through unchanged.
+    everything else passes through unchanged.  The DataFrame (a lazy plan,
+    not data) is reused by later jobs of the session while the table's
+    files stay the same, which saves re-reading footers for every job.
     """
-    df = spark.read.parquet(table_path(root, name))
+    path = table_path(root, name)
+    key = _content_key(spark, path)
+    memo = (id(spark), key) if key is not None else None
+    if memo is not None and memo in _TABLES:
+        return _TABLES[memo]
+    df = _read_checked(spark, path, name)
+    if memo is not None:
+        _TABLES[memo] = df
+    return df
+
+
+def _read_checked(spark: SparkSession, path: str, name: str) -> DataFrame:
+    df = spark.read.parquet(path)
     want = REQUIRED.get(name)
     if not want:
         return df
