@@ -66,12 +66,19 @@ def national_rollup(paired: DataFrame, value_columns: list[str]) -> DataFrame:
     )
 
 
-def compare_snapshots(current: DataFrame, previous: DataFrame) -> DataFrame:
-    """This week's counts left-joined to last week's, plus national totals."""
+def compare_snapshots(current: DataFrame, previous: DataFrame, replace_national: bool = False) -> DataFrame:
+    """This week's counts left-joined to last week's, plus national totals.
+
+    By default ready-made national rows of the snapshots stay beside the
+    computed totals (two national rows per day); ``replace_national`` drops
+    them so only the computed total remains.
+    """
     paired = current.join(previous, list(OBS_KEY), "left").select(
         *OBS_KEY, "raw_obs_data", "raw_obs_data_prev_wk"
     )
     national = national_rollup(paired, ["raw_obs_data", "raw_obs_data_prev_wk"])
+    if replace_national:
+        paired = paired.where(F.col("geo_value") != NATIONAL)
     return paired.unionByName(national)
 
 

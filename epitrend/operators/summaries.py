@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 OBSERVED = "processed_obs_data"
@@ -99,3 +99,31 @@ def interval_rows(wide: DataFrame, observed: DataFrame) -> DataFrame:
         .join(F.broadcast(last), F.col("reference_date") <= F.col("_last_observed"))
         .select(*WIDE_INDEX, *BOUND_COLUMNS)
     )
+
+
+def series_slice(review: DataFrame, geo_values=None, diseases=None) -> DataFrame:
+    """Rows of some series of a review table, in date order.
+
+    The review tables cover every jurisdiction at once; this selects the
+    ones a reader looks at (all when not given) and orders them by series
+    and date, for example to draw one jurisdiction's chart.
+    """
+    out = review
+    if geo_values is not None:
+        out = out.where(F.col("geo_value").isin(*geo_values))
+    if diseases is not None:
+        out = out.where(F.col("disease").isin(*diseases))
+    order = [c for c in ("disease", "geo_value", "reference_date", "time", "_width") if c in out.columns]
+    return out.orderBy(*order)
+
+
+def national_first(overlay: DataFrame, national: str = "US") -> DataFrame:
+    """Overlay rows with the national series first, then by jurisdiction and date.
+
+    Charts draw rows in order, so the national band lies under the
+    jurisdiction's own.  ``position`` numbers the rows in that order within
+    each focus jurisdiction and disease.
+    """
+    rank = F.when(F.col("geo_value") == national, F.lit(1)).otherwise(F.lit(2))
+    w = Window.partitionBy("focus_geo", "disease").orderBy(rank, "geo_value", "reference_date", "label")
+    return overlay.withColumn("position", F.row_number().over(w))

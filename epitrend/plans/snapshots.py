@@ -40,7 +40,8 @@ def require_snapshots(obs: DataFrame, *dates) -> None:
 
 
 def snapshot_comparison(
-    spark: SparkSession, root: str, report_date=DEFAULT_REPORT_DATE, check: bool = True
+    spark: SparkSession, root: str, report_date=DEFAULT_REPORT_DATE, check: bool = True,
+    replace_national: bool = False,
 ) -> DataFrame:
     """This week's counts next to last week's for the last eight weeks, plus national totals."""
     r = as_date(report_date)
@@ -50,7 +51,7 @@ def snapshot_comparison(
         require_snapshots(obs, r, previous_date)
     current = snap.format_snapshot(obs, r, cutoff, "raw_obs_data")
     previous = snap.format_snapshot(obs, previous_date, cutoff, "raw_obs_data_prev_wk")
-    return snap.compare_snapshots(current, previous)
+    return snap.compare_snapshots(current, previous, replace_national)
 
 
 def validate_observations(spark: SparkSession, root: str) -> DataFrame:

@@ -341,3 +341,31 @@ def test_category_transitions_pair_consecutive_weeks(spark, tmp_path):
     got = [tuple(r) for r in trends.category_transitions(spark, root).collect()]
     # 2025-01-15 -> 2025-01-22 pair; 2025-02-05 has no week before it
     assert got == [("COVID-19", "Growing", "Declining", 1)]
+
+
+def test_replace_national_keeps_only_the_computed_total(spark, tmp_path):
+    r, prev = D(2025, 1, 29), D(2025, 1, 22)
+    rows = [
+        obs_row(r, D(2025, 1, 28), "AA", "Influenza", 3),
+        obs_row(r, D(2025, 1, 28), "US", "Influenza", 100, facility=None),
+        obs_row(prev, D(2025, 1, 28), "AA", "Influenza", 2),
+    ]
+    root = write_tables(spark, str(tmp_path), {"observations": rows})
+    got = snapshots.snapshot_comparison(spark, root, r, replace_national=True).collect()
+    assert sorted((x.geo_value, x.raw_obs_data) for x in got) == [("AA", 3), ("US", 3)]
+
+
+def test_series_slice_and_national_first(spark):
+    overlay = spark.createDataFrame(
+        [
+            ("AA", "AA", "COVID-19", D(2025, 1, 2), "AA Median"),
+            ("AA", "US", "COVID-19", D(2025, 1, 2), "US Median"),
+            ("AA", "AA", "COVID-19", D(2025, 1, 1), "AA Median"),
+            ("AA", "US", "COVID-19", D(2025, 1, 1), "US Median"),
+        ],
+        "focus_geo string, geo_value string, disease string, reference_date date, label string",
+    )
+    got = summ.national_first(overlay).orderBy("position").collect()
+    assert [(r.geo_value, r.reference_date.day) for r in got] == [("US", 1), ("US", 2), ("AA", 1), ("AA", 2)]
+    sliced = summ.series_slice(overlay, geo_values=["US"]).collect()
+    assert [r.reference_date.day for r in sliced] == [1, 2]
