@@ -75,7 +75,7 @@ def incremental_trend_history(
     changed_weeks = spark.createDataFrame([(d,) for d in changed], "production_date date")
     week_keys = runs.bounded_broadcast(
         w.frame.select(*runs.TASK_KEY, "production_date").join(
-            F.broadcast(changed_weeks), "production_date"
+            runs.bounded_broadcast(changed_weeks, len(changed)), "production_date"
         ),
         w.doc_count,
     )

@@ -12,6 +12,7 @@ from epitrend.functions.run_time import run_at_instant, run_at_status
 from epitrend.operators import runs
 from epitrend.operators.combine import one_row
 from epitrend.plans.inputs import DEFAULT_PRODUCTION_DATE, document_count, table, winners
+from epitrend.sources.tables import row_count, table_path
 
 MANIFEST_COLUMNS = (
     "job_id",
@@ -234,9 +235,10 @@ def missing_series(spark: SparkSession, root: str, lo=runs.DEFAULT_LO, hi=runs.D
     winners, so the product is the result itself rather than an intermediate.
     """
     w = winners(spark, root, lo, hi).frame
-    locations = table(spark, root, "locations").select("geo_value", "name")
+    all_locations = table(spark, root, "locations")
+    n_locations = row_count(spark, all_locations, table_path(root, "locations"))
     pairs = w.select("disease", "production_date").distinct()
-    grid = pairs.crossJoin(F.broadcast(locations))
+    grid = pairs.crossJoin(runs.bounded_broadcast(all_locations.select("geo_value", "name"), n_locations))
     return grid.join(
         w.select(*runs.SERIES_RUN_KEY), list(runs.SERIES_RUN_KEY), "left_anti"
     ).select("disease", "production_date", "geo_value", "name")

@@ -76,6 +76,7 @@ class Release:
     index_root: str | None = None
     resume: bool = False
     written: list = field(default_factory=list)
+    manifest_rows: int = 0
 
     @property
     def folder(self) -> str:
@@ -125,6 +126,7 @@ def write_manifest(rel: Release) -> tuple[DataFrame, int]:
     path = rel.step("manifest", f"{rel.internal}/manifest", lambda p: sinks.write_parquet(frame, p, ow))
     manifest = rel.spark.read.parquet(path)
     n = manifest.count()
+    rel.manifest_rows = n
     if n == 0:
         raise ValueError("no winning runs in the window: nothing to release")
     return manifest, n
@@ -172,7 +174,7 @@ def write_review(rel: Release, manifest: DataFrame, merged_summaries: DataFrame)
     week = review_week(rel, manifest)
     r = single_report_date(week)
     merged_summaries = merged_summaries.join(
-        F.broadcast(week.select(*runs.TASK_KEY)), list(runs.TASK_KEY), "left_semi"
+        runs.bounded_broadcast(week.select(*runs.TASK_KEY), rel.manifest_rows), list(runs.TASK_KEY), "left_semi"
     )
     previous, cutoff = snap.lookback_dates(r)
     obs = table(rel.spark, rel.root, "observations")

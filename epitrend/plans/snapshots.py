@@ -133,6 +133,7 @@ def reporting_completeness(spark: SparkSession, root: str, max_lag: int = 56) ->
     """How complete counts are at each reporting lag, against the latest snapshot."""
     obs = table(spark, root, "observations")
     counts = snap.format_all_snapshots(obs, None).where(F.col("geo_value") != snap.NATIONAL)
+    # One row: the newest snapshot date.
     latest_date = obs.agg(F.max("report_date").alias("_latest"))
     final = counts.join(
         F.broadcast(latest_date), F.col("report_date") == F.col("_latest")
