@@ -8,7 +8,8 @@ column fails before any data is read, and extra columns pass through.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 # Columns each job relies on, with their Spark types.
 REQUIRED = {
@@ -151,5 +152,17 @@ def _read_checked(spark: SparkSession, path: str, name: str) -> DataFrame:
     missing = [c for c in want if c not in have]
     if missing:
         raise ValueError(f"table {name!r} lacks required columns {missing}")
-    casts = {c: df[c].cast(t) for c, t in want.items() if have[c] != t}
+    casts = {c: _convert(df[c], have[c], t) for c, t in want.items() if have[c] != t}
     return df.withColumns(casts) if casts else df
+
+
+def _convert(col: Column, have: str, want: str) -> Column:
+    """Cast a stored column to its declared type.
+
+    An instant stored with a zone (``timestamp``) becomes its UTC wall-clock
+    time, whatever the session's time zone.
+    """
+    if have == "timestamp" and want == "timestamp_ntz":
+        epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+        return F.timestamp_add("MICROSECOND", F.unix_micros(col), epoch)
+    return col.cast(want)
