@@ -92,3 +92,20 @@ def test_national_rows_sum_their_states(spark, root):
     )
     rows = states.join(national, ["reference_date", "disease"]).collect()
     assert rows and all(r.s in r.us for r in rows)
+
+
+def test_broadcast_only_within_the_bound(spark):
+    from pyspark.sql import functions as F
+
+    from epitrend.operators.runs import bounded_broadcast
+
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        big = spark.range(1000).withColumn("k", F.col("id") % 10)
+        small = spark.range(10).withColumnRenamed("id", "k")
+        inside = _formatted(big.join(bounded_broadcast(small, 10, max_rows=100), "k"))
+        outside = _formatted(big.join(bounded_broadcast(small, 1000, max_rows=100), "k"))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert "BroadcastHashJoin" in inside
+    assert "BroadcastHashJoin" not in outside.split("Initial Plan")[-1]
