@@ -38,7 +38,7 @@ def upsert_index(spark: SparkSession, root: str, updates=DEFAULT_UPDATES) -> Dat
     return idx.upsert(current, updates_frame(spark, updates))
 
 
-def release_run_dates(winning: DataFrame) -> DataFrame:
+def week_run_dates(winning: DataFrame) -> DataFrame:
     """Earliest UTC run date and number of distinct run dates per production week."""
     run_date = runs.utc_run_date("run_instant")
     return winning.groupBy("production_date").agg(
@@ -63,7 +63,7 @@ def advance_index(
     p = as_date(production_date)
     friday = release_friday_of(as_date(today))
     w = winners(spark, root, lo, hi, p).frame
-    dates = release_run_dates(w)
+    dates = week_run_dates(w)
     info = dates.select("_run_dates").first()
     if info is not None and info["_run_dates"] > 1:
         warnings.warn(
@@ -113,7 +113,7 @@ def replay_index(spark: SparkSession, root: str) -> DataFrame:
     the latest production week feeding it, which is one grouped aggregate.
     """
     w = winners(spark, root, *ALL_TIME).frame
-    per_week = release_run_dates(w).withColumn("release_date", release_friday(F.col("production_date")))
+    per_week = week_run_dates(w).withColumn("release_date", release_friday(F.col("production_date")))
     replayed = per_week.groupBy("release_date").agg(
         F.max_by("run_date", "production_date").alias("replayed_run_date")
     )
@@ -126,3 +126,33 @@ def replay_index(spark: SparkSession, root: str) -> DataFrame:
         "saved_run_date",
         F.coalesce(F.col("replayed_run_date") == F.col("saved_run_date"), F.lit(False)).alias("matches"),
     )
+
+
+def release_run_dates(spark: SparkSession, root: str, lo=runs.DEFAULT_LO, hi=runs.DEFAULT_HI) -> DataFrame:
+    """Per production week, the UTC run dates of its winners against the run date the index records.
+
+    Flags weeks whose release Friday is missing from the current index or
+    records a run date other than the earliest run date of the week's
+    winners, and weeks whose winners ran on several dates.
+    """
+    w = winners(spark, root, lo, hi).frame
+    run_date = runs.utc_run_date("run_instant")
+    weeks = w.groupBy("production_date").agg(
+        F.count(F.lit(1)).alias("winners"),
+        F.min(run_date).alias("first_run_date"),
+        F.max(run_date).alias("last_run_date"),
+        F.count_distinct(run_date).alias("run_dates"),
+    ).withColumn("release_date", release_friday(F.col("production_date")))
+    recorded = latest_index_version(spark, root).select(
+        "release_date", F.col("run_date").alias("recorded_run_date")
+    )
+    return weeks.join(recorded, "release_date", "left").select(
+        "production_date",
+        "release_date",
+        "winners",
+        "first_run_date",
+        "last_run_date",
+        "run_dates",
+        "recorded_run_date",
+        F.coalesce(F.col("recorded_run_date") == F.col("first_run_date"), F.lit(False)).alias("agrees"),
+    )
