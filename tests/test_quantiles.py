@@ -22,6 +22,7 @@ def make_groups(seed=7):
     groups = {
         "empty": [None, float("nan")],
         "one": [2.5],
+        "infinite": [float("-inf"), -0.0, 0.0, 1.0, float("inf"), float("inf")],
         "ties": [1.0] * 50 + [2.0] * 30 + [3.0] * 20,
         "mixed": [rng.gauss(1, 0.2) for _ in range(500)] + [None, float("nan"), 1.0, 1.0],
         # one group far larger than the others
