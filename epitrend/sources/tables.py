@@ -134,7 +134,7 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """
     path = table_path(root, name)
     key = _content_key(spark, path)
-    memo = (spark.sparkContext.applicationId, key) if key is not None else None
+    memo = (spark.sparkContext.applicationId, id(spark), key) if key is not None else None
     if memo is not None and memo in _TABLES:
         return _TABLES[memo]
     df = _read_checked(spark, path, name)
