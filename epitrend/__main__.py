@@ -21,6 +21,7 @@ def parse_args(argv=None) -> argparse.Namespace:
     p = argparse.ArgumentParser(prog="epitrend", description=__doc__.splitlines()[0])
     p.add_argument("--root", required=True, help="folder holding the input tables")
     p.add_argument("--out", required=True, help="output root of releases and the index")
+    p.add_argument("--store", default=None, help="run store to read metadata documents and task files from")
     p.add_argument("--release-name", default=release.DEFAULT_RELEASE_NAME)
     p.add_argument("--lo", default=runs.DEFAULT_LO, help="earliest run time (ISO, inclusive)")
     p.add_argument("--hi", default=runs.DEFAULT_HI, help="latest run time (ISO, inclusive)")
@@ -48,7 +49,8 @@ def main(argv=None) -> None:
         release.resume_release(spark, args.root, **common)
     else:
         release.build_release(
-            spark, args.root, overwrite=not args.no_overwrite, production=args.production, **common
+            spark, args.root, overwrite=not args.no_overwrite, production=args.production,
+            store_root=args.store, **common
         )
 
 

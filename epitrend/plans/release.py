@@ -43,7 +43,7 @@ from epitrend.plans.manifest import MANIFEST_COLUMNS, manifest_frame, run_metada
 from epitrend.plans.release_index import DEFAULT_TODAY
 from epitrend.plans.snapshots import require_snapshots
 from epitrend.session import checkpoint_root
-from epitrend.sources import index_store
+from epitrend.sources import index_store, run_store
 from epitrend.sources import sinks
 
 DEFAULT_RELEASE_NAME = "2025-01-29"
@@ -77,6 +77,7 @@ class Release:
     resume: bool = False
     written: list = field(default_factory=list)
     manifest_rows: int = 0
+    store_root: str | None = None
 
     @property
     def folder(self) -> str:
@@ -110,7 +111,10 @@ def _check_settings(rel: Release) -> None:
 
 
 def write_manifest(rel: Release) -> tuple[DataFrame, int]:
-    meta = table(rel.spark, rel.root, "run_metadata")
+    if rel.store_root:
+        meta = run_store.read_run_metadata(rel.spark, rel.store_root)
+    else:
+        meta = table(rel.spark, rel.root, "run_metadata")
     statuses = run_metadata_status(meta)
     ow = rel.overwrite or rel.resume
     rel.step(
@@ -134,11 +138,15 @@ def write_manifest(rel: Release) -> tuple[DataFrame, int]:
 
 def write_merged(rel: Release, manifest: DataFrame, n: int, name: str) -> DataFrame:
     w = Winners(manifest, n)
-    rows = table(rel.spark, rel.root, name)
     path = f"{rel.internal}/{name}"
-    if not rel.done(path):
-        require_task_rows(w, rows, name)
-    merged = rows.join(w.tasks(), list(runs.TASK_KEY), "left_semi")
+    if rel.store_root:
+        # Each winner's own file; a missing file fails the read.
+        merged = run_store.read_task_files(rel.spark, rel.store_root, manifest, name)
+    else:
+        rows = table(rel.spark, rel.root, name)
+        if not rel.done(path):
+            require_task_rows(w, rows, name)
+        merged = rows.join(w.tasks(), list(runs.TASK_KEY), "left_semi")
     rel.step(name, path, lambda p: sinks.write_compacted_parquet(merged, p, rel.overwrite or rel.resume))
     return rel.spark.read.parquet(path)
 
@@ -285,17 +293,20 @@ def build_release(
     production: bool = True,
     today=DEFAULT_TODAY,
     index_root: str | None = None,
+    store_root: str | None = None,
 ) -> DataFrame:
     """Select winners, merge draws and summaries, build review tables, classify, publish, advance the index.
 
     Returns the trend table written by the release: growth probability and
     category per series and date over every draw of the winners (all
-    production weeks pooled when ``production_date`` is None).
+    production weeks pooled when ``production_date`` is None).  With
+    ``store_root`` the metadata documents and the winners' draw and summary
+    files are read from a run store in place of the tables under ``root``.
     """
     rel = Release(
         spark, root, out_root or default_out_root(spark, "release"), release_name, lo, hi,
         as_date(production_date) if production_date is not None else None,
-        overwrite, production, as_date(today), index_root,
+        overwrite, production, as_date(today), index_root, store_root=store_root,
     )
     return run_release(rel)
 

@@ -32,15 +32,16 @@ def store(spark, data_dir, tmp_path_factory):
             folder = out / r.job_id / "retry-1" / "tasks" / r.task_id
         folder.mkdir(parents=True, exist_ok=True)
         (folder / "metadata.json").write_text(json.dumps(doc, indent=2))
-    samples = pq.read_table(f"{root}/samples.parquet")
-    pairs = {(str(j), str(t)) for j, t in zip(samples["job_id"].to_pylist(), samples["task_id"].to_pylist())}
-    for job, task in sorted(pairs):
-        mask = pc.and_(
-            pc.equal(samples["job_id"].cast("string"), job), pc.equal(samples["task_id"].cast("string"), task)
-        )
-        folder = out / job / "samples"
-        folder.mkdir(parents=True, exist_ok=True)
-        pq.write_table(samples.filter(mask), folder / f"{task}.parquet")
+    for kind in ("samples", "summaries"):
+        rows = pq.read_table(f"{root}/{kind}.parquet")
+        pairs = {(str(j), str(t)) for j, t in zip(rows["job_id"].to_pylist(), rows["task_id"].to_pylist())}
+        for job, task in sorted(pairs):
+            mask = pc.and_(
+                pc.equal(rows["job_id"].cast("string"), job), pc.equal(rows["task_id"].cast("string"), task)
+            )
+            folder = out / job / kind
+            folder.mkdir(parents=True, exist_ok=True)
+            pq.write_table(rows.filter(mask), folder / f"{task}.parquet")
     return str(out), root
 
 
@@ -88,3 +89,15 @@ def test_missing_task_file_and_empty_manifest_fail(spark, store):
     with pytest.raises(ValueError):
         run_store.read_task_files(spark, path, fake.limit(0), "samples")
     assert os.path.isdir(path)
+
+
+def test_release_from_the_store_equals_release_from_tables(spark, store, tmp_path):
+    from epitrend.plans import release
+
+    path, root = store
+    from_tables = release.build_release(spark, root, out_root=str(tmp_path / "tables"), production=False)
+    from_store = release.build_release(
+        spark, root, out_root=str(tmp_path / "store"), production=False, store_root=path
+    )
+    assert from_store.count() > 0
+    assert from_store.exceptAll(from_tables).count() == 0 and from_tables.exceptAll(from_store).count() == 0
