@@ -46,7 +46,7 @@ def main(argv=None) -> None:
     if args.today:
         common["today"] = args.today
     if args.resume:
-        release.resume_release(spark, args.root, **common)
+        release.resume_release(spark, args.root, store_root=args.store, **common)
     else:
         release.build_release(
             spark, args.root, overwrite=not args.no_overwrite, production=args.production,

@@ -321,6 +321,7 @@ def resume_release(
     release_name: str = DEFAULT_RELEASE_NAME,
     today=DEFAULT_TODAY,
     index_root: str | None = None,
+    store_root: str | None = None,
 ) -> DataFrame:
     """Finish a release that stopped part way: skip complete outputs, advance the index once.
 
@@ -329,7 +330,7 @@ def resume_release(
     rel = Release(
         spark, root, out_root or default_out_root(spark, "release"), release_name, lo, hi,
         as_date(production_date) if production_date is not None else None,
-        True, True, as_date(today), index_root, resume=True,
+        True, True, as_date(today), index_root, resume=True, store_root=store_root,
     )
     run_release(rel)
     return inventory(spark, rel.written)
