@@ -27,7 +27,7 @@ import uuid
 import warnings
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from epitrend.functions.calendar import as_date, release_friday_of
@@ -78,6 +78,8 @@ class Release:
     written: list = field(default_factory=list)
     manifest_rows: int = 0
     store_root: str | None = None
+    counts: dict = field(default_factory=dict)
+    ran: set = field(default_factory=set)
 
     @property
     def folder(self) -> str:
@@ -101,6 +103,7 @@ class Release:
         """Run one write unless resuming past it; record the output."""
         if not self.done(path):
             write(path)
+            self.ran.add(name)
         self.written.append((name, path))
         return path
 
@@ -147,7 +150,12 @@ def write_merged(rel: Release, manifest: DataFrame, n: int, name: str) -> DataFr
         if not rel.done(path):
             require_task_rows(w, rows, name)
         merged = rows.join(w.tasks(), list(runs.TASK_KEY), "left_semi")
-    rel.step(name, path, lambda p: sinks.write_compacted_parquet(merged, p, rel.overwrite or rel.resume))
+    # Row and task counts are gathered while the rows are written, not by
+    # another pass.
+    seen = Observation(f"merged_{name}")
+    observed = merged.observe(seen, F.count(F.lit(1)).alias("rows"))
+    rel.step(name, path, lambda p: sinks.write_compacted_parquet(observed, p, rel.overwrite or rel.resume))
+    rel.counts[f"{name}_rows"] = seen
     return rel.spark.read.parquet(path)
 
 
@@ -270,6 +278,21 @@ def advance(rel: Release, manifest: DataFrame, now: dt.datetime | None = None) -
     return path
 
 
+def write_counts(rel: Release, manifest_rows: int) -> None:
+    """One row of what the release found and wrote, from metrics of the writes."""
+    values = {"winners": manifest_rows}
+    for name, seen in rel.counts.items():
+        kind = name.removesuffix("_rows")
+        if kind in rel.ran:
+            values[name] = seen.get["rows"]
+        else:
+            # The step was complete from an earlier run: count what it wrote.
+            values[name] = rel.spark.read.parquet(f"{rel.internal}/{kind}").count()
+    row = rel.spark.createDataFrame([values], ", ".join(f"{k} bigint" for k in values))
+    row.coalesce(1).write.mode("overwrite").parquet(f"{rel.internal}/release_counts")
+    rel.written.append(("release_counts", f"{rel.internal}/release_counts"))
+
+
 def run_release(rel: Release) -> DataFrame:
     _check_settings(rel)
     manifest, n = write_manifest(rel)
@@ -277,6 +300,7 @@ def run_release(rel: Release) -> DataFrame:
     merged_summaries = write_merged(rel, manifest, n, "summaries")
     write_review(rel, manifest, merged_summaries)
     trend = write_trends(rel, merged_samples)
+    write_counts(rel, n)
     advance(rel, manifest)
     return trend
 
