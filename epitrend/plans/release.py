@@ -280,6 +280,10 @@ def advance(rel: Release, manifest: DataFrame, now: dt.datetime | None = None) -
 
 def write_counts(rel: Release, manifest_rows: int) -> None:
     """One row of what the release found and wrote, from metrics of the writes."""
+    rel.step("release_counts", f"{rel.internal}/release_counts", lambda p: _write_counts(rel, manifest_rows, p))
+
+
+def _write_counts(rel: Release, manifest_rows: int, path: str) -> None:
     values = {"winners": manifest_rows}
     for name, seen in rel.counts.items():
         kind = name.removesuffix("_rows")
@@ -289,8 +293,7 @@ def write_counts(rel: Release, manifest_rows: int) -> None:
             # The step was complete from an earlier run: count what it wrote.
             values[name] = rel.spark.read.parquet(f"{rel.internal}/{kind}").count()
     row = rel.spark.createDataFrame([values], ", ".join(f"{k} bigint" for k in values))
-    row.coalesce(1).write.mode("overwrite").parquet(f"{rel.internal}/release_counts")
-    rel.written.append(("release_counts", f"{rel.internal}/release_counts"))
+    row.coalesce(1).write.mode("overwrite").parquet(path)
 
 
 def run_release(rel: Release) -> DataFrame:
