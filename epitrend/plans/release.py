@@ -10,7 +10,9 @@ Steps, in order, each writing one output under
    report date of the winners;
 4. the trend table (Parquet and CSV with a header), computed from the merged
    draws;
-5. on production runs only, and only after every other output exists, a new
+5. one row of counts (winners, merged draw and summary rows), taken from
+   metrics Spark observed while writing, so counting costs no extra pass;
+6. on production runs only, and only after every other output exists, a new
    version of the release index.
 
 Existing outputs raise unless ``overwrite``; production runs require it.  A
