@@ -369,3 +369,21 @@ def test_series_slice_and_national_first(spark):
     assert [(r.geo_value, r.reference_date.day) for r in got] == [("US", 1), ("US", 2), ("AA", 1), ("AA", 2)]
     sliced = summ.series_slice(overlay, geo_values=["US"]).collect()
     assert [r.reference_date.day for r in sliced] == [1, 2]
+
+
+def test_run_at_expression_forms_agree(spark):
+    from pyspark.sql import functions as F
+
+    texts = [c[0] for c in RUN_AT_CASES] + [
+        "2024-02-29T12:00:00+0100",
+        "2023-02-29T12:00:00+0100",
+        "2025-01-29T24:00:00Z",
+        "2025-01-29T10:00:00+05",
+        "2025-01-29 10:00:00Z",
+        " 2025-01-29T10:00:00Z",
+    ]
+    df = spark.createDataFrame([(t,) for t in texts], "run_at string")
+    rows = df.select(run_at_instant("run_at").alias("a"), run_at_instant(F.col("run_at")).alias("b")).collect()
+    assert all(r.a == r.b for r in rows)
+    assert rows[len(RUN_AT_CASES)].a == dt.datetime(2024, 2, 29, 11, 0)
+    assert all(r.a is None for r in rows[len(RUN_AT_CASES) + 1:])
