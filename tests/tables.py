@@ -16,11 +16,11 @@ def schema_of(name: str, extra: dict[str, str] | None = None) -> str:
 
 
 def write_tables(spark, root: str, tables: dict[str, list[tuple]]) -> str:
-    """Write each table (rows in the required column order) to ``root``.
+    """Write each table (rows in the required column order, then extras) to ``root``.
 
     Tables not given are written empty so every job finds all its inputs.
     """
-    extra = {"run_metadata": {"model": "string"}}
+    extra = {"run_metadata": {"model": "string"}, "exclusions": {"reason": "string"}}
     for name in REQUIRED:
         rows = tables.get(name, [])
         df = spark.createDataFrame(rows, schema_of(name, extra.get(name)))

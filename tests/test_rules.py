@@ -387,3 +387,34 @@ def test_run_at_expression_forms_agree(spark):
     assert all(r.a == r.b for r in rows)
     assert rows[len(RUN_AT_CASES)].a == dt.datetime(2024, 2, 29, 11, 0)
     assert all(r.a is None for r in rows[len(RUN_AT_CASES) + 1:])
+
+
+def test_exclusions_withhold_whole_series_or_single_dates(spark, tmp_path):
+    from epitrend.plans import publication
+
+    p = D(2025, 1, 29)
+    meta = [
+        meta_row("j1", "t1", "COVID-19", "AA", p, "2025-01-29T10:00:00Z"),
+        meta_row("j1", "t2", "COVID-19", "AB", p, "2025-01-29T10:00:00Z"),
+    ]
+    summaries = []
+    for task, geo in (("t1", "AA"), ("t2", "AB")):
+        for day in (26, 27, 28):
+            ref = D(2025, 1, day)
+            summaries.append(("j1", task, geo, "COVID-19", "Rt", day, ref, 1.1, 1.0, 1.2, 0.95))
+            summaries.append(("j1", task, geo, "COVID-19", "processed_obs_data", day, ref, 5.0, None, None, None))
+    entered = dt.datetime(2025, 1, 30, 9, 0)
+    exclusions = [
+        # reviewer decisions, made up for the test; the second is entered twice
+        (1, D(2025, 1, 31), "AA", "COVID-19", None, entered, "whole series"),
+        (2, D(2025, 1, 31), "AB", "COVID-19", D(2025, 1, 27), entered, "one date"),
+        (3, D(2025, 1, 31), "AB", "COVID-19", D(2025, 1, 27), entered + dt.timedelta(seconds=5), None),
+        (4, D(2025, 2, 7), "AB", "COVID-19", None, entered, "another release"),
+    ]
+    root = write_tables(
+        spark, str(tmp_path), {"run_metadata": meta, "summaries": summaries, "exclusions": exclusions}
+    )
+    kept = sorted((r.location, r.reference_date.day) for r in publication.merged_release(spark, root, p).collect())
+    assert kept == [("AB", 26), ("AB", 28)]
+    audit = {r.exclusion_id: r.matched_rows for r in publication.exclusion_audit(spark, root, p).collect()}
+    assert audit == {1: 3, 2: 1, 3: 1}
