@@ -20,7 +20,11 @@ def write_tables(spark, root: str, tables: dict[str, list[tuple]]) -> str:
 
     Tables not given are written empty so every job finds all its inputs.
     """
-    extra = {"run_metadata": {"model": "string"}, "exclusions": {"reason": "string"}}
+    extra = {
+        "run_metadata": {"model": "string"},
+        "exclusions": {"reason": "string"},
+        "locations": {"population": "bigint"},
+    }
     for name in REQUIRED:
         rows = tables.get(name, [])
         df = spark.createDataFrame(rows, schema_of(name, extra.get(name)))

@@ -418,3 +418,54 @@ def test_exclusions_withhold_whole_series_or_single_dates(spark, tmp_path):
     assert kept == [("AB", 26), ("AB", 28)]
     audit = {r.exclusion_id: r.matched_rows for r in publication.exclusion_audit(spark, root, p).collect()}
     assert audit == {1: 3, 2: 1, 3: 1}
+
+
+def test_late_runs_reasons(spark, tmp_path):
+    p = D(2025, 1, 29)  # its release Friday is 2025-01-31
+    rows = [
+        meta_row("j1", "t1", "RSV", "AA", p, "2025-02-01T10:00:00Z", created=dt.datetime(2025, 2, 1, 10, 5)),
+        meta_row("j1", "t2", "RSV", "AB", p, "2025-01-29T10:00:00Z", created=dt.datetime(2025, 1, 29, 11, 0, 1)),
+        meta_row("j1", "t3", "RSV", "AC", p, "2025-01-29T10:00:00Z", created=dt.datetime(2025, 1, 29, 11, 0, 0)),
+        meta_row("j1", "t4", "RSV", "AD", p, "2025-02-01T10:00:00Z", created=dt.datetime(2025, 2, 1, 13, 0)),
+    ]
+    root = write_tables(spark, str(tmp_path), {"run_metadata": rows})
+    got = {r.task_id: (r.reason, r.lag_days, r.release_friday) for r in manifest.late_runs(spark, root).collect()}
+    assert got == {
+        "t1": ("after_release", 3, D(2025, 1, 31)),
+        "t2": ("slow_upload", 0, D(2025, 1, 31)),
+        "t4": ("after_release", 3, D(2025, 1, 31)),
+    }
+
+
+def test_rerun_audit_counts_ties_and_invalid_documents(spark, tmp_path):
+    p = D(2025, 1, 29)
+    rows = [
+        meta_row("job-a", "t1", "RSV", "AA", p, "2025-01-29T10:00:00Z"),
+        meta_row("job-b", "t1", "RSV", "AA", p, "2025-01-29T05:00:00-0500"),
+        meta_row("job-b", "t1", "RSV", "AA", p, "2025-01-29T05:00:00-0500", path="job-b/retry-1/t1/metadata.json"),
+        meta_row("job-c", "t1", "RSV", "AA", p, "2025-01-28T10:00:00Z"),
+        meta_row("job-d", "t1", "RSV", "AA", p, "2025-01-29T12:00:00"),
+        meta_row("job-e", "t1", "RSV", "AA", p, None),
+    ]
+    root = write_tables(spark, str(tmp_path), {"run_metadata": rows})
+    (row,) = manifest.rerun_audit(spark, root).collect()
+    assert (row.runs, row.invalid_docs, row.win_job_id, row.win_task_id, row.tied, row.superseded) == (
+        3, 2, "job-b", "t1", True, 2,
+    )
+
+
+def test_map_rows_mark_jurisdictions_without_estimates(spark, tmp_path):
+    from epitrend.plans import publication
+
+    p = D(2025, 1, 29)
+    meta = [meta_row("j1", "t1", "COVID-19", "AA", p, "2025-01-29T10:00:00Z")]
+    summaries = [("j1", "t1", "AA", "COVID-19", "processed_obs_data", 1, D(2025, 1, 27), 5.0, None, None, None)]
+    samples = [("j1", "t1", "AA", "COVID-19", D(2025, 1, 27), 1, "Rt", 1, k, k, 1.5 if k < 19 else 0.5) for k in range(20)]
+    # made-up jurisdictions for the test
+    locations = [(1, "AA", "Aland", False, 10), (2, "AB", "Abria", False, 20), (0, "US", "Nation", True, None)]
+    root = write_tables(
+        spark, str(tmp_path),
+        {"run_metadata": meta, "summaries": summaries, "samples": samples, "locations": locations},
+    )
+    got = {r.geo_value: (r.p_growing, r.category) for r in publication.choropleth_data(spark, root, p).collect()}
+    assert got == {"AA": (0.95, "Growing"), "AB": (None, "Not Estimated")}
