@@ -469,3 +469,62 @@ def test_map_rows_mark_jurisdictions_without_estimates(spark, tmp_path):
     )
     got = {r.geo_value: (r.p_growing, r.category) for r in publication.choropleth_data(spark, root, p).collect()}
     assert got == {"AA": (0.95, "Growing"), "AB": (None, "Not Estimated")}
+
+
+def test_metadata_statuses_and_duplicates(spark, tmp_path):
+    p = D(2025, 1, 29)
+    rows = [
+        meta_row("j1", "t1", "RSV", "AA", p, "2025-01-29T10:00:00Z", path="a/metadata.json"),
+        meta_row("j1", "t1", "RSV", "AA", p, "2025-01-29T10:00:00Z", path="b/metadata.json"),
+        meta_row("j1", "t1", "RSV", "AA", p, "2025-01-29T10:00:00Z", path="c/metadata.json"),
+        meta_row("j1", "t2", None, "AA", p, "2025-01-29T10:00:00Z", path="d/metadata.json"),
+        meta_row("j1", "t3", "RSV", "AA", p, None, path="e/metadata.json"),
+        meta_row("j1", "t4", "RSV", "AA", p, "2025-01-29T10:00:00", path="f/metadata.json"),
+        meta_row("j1", "t5", "RSV", "AA", p, "2025-13-29T10:00:00Z", path="g/metadata.json"),
+    ]
+    root = write_tables(spark, str(tmp_path), {"run_metadata": rows})
+    got = {r.path: (r.status, r.run_at_utc, r.duplicate_of) for r in manifest.validate_run_metadata(spark, root).collect()}
+    ok = dt.datetime(2025, 1, 29, 10)
+    assert got == {
+        "a/metadata.json": ("ok", ok, "b/metadata.json"),
+        "b/metadata.json": ("ok", ok, "a/metadata.json"),
+        "c/metadata.json": ("ok", ok, "a/metadata.json"),
+        "d/metadata.json": ("missing_field", None, None),
+        "e/metadata.json": ("null_run_at", None, None),
+        "f/metadata.json": ("no_offset", None, None),
+        "g/metadata.json": ("bad_run_at", None, None),
+    }
+
+
+def test_draw_profile_flags_gaps_nulls_and_copies(spark, tmp_path):
+    from epitrend.plans import draws
+
+    rows = []
+    for day in (1, 2):
+        for k in (1, 2):
+            rows.append(("j1", "t1", "AA", "RSV", D(2025, 1, day), day, "Rt", 1, k, k, 1.0 + k))
+    rows.append(rows[0])  # an exact copy
+    rows.append(("j1", "t1", "AA", "RSV", D(2025, 1, 3), 3, "Rt", 1, 1, 1, None))
+    rows.append(("j1", "t1", "AA", "RSV", D(2025, 1, 1), 1, "growth_rate", 1, 1, 1, float("nan")))
+    root = write_tables(spark, str(tmp_path), {"samples": rows})
+    got = {r._variable: r for r in draws.draw_validation(spark, root).collect()}
+    rt = got["Rt"]
+    assert (rt.rows, rt.distinct_rows, rt.repeated, rt.dates, rt.draws, rt.null_values, rt.complete) == (
+        6, 5, 1, 3, 2, 1, False,
+    )
+    assert (got["growth_rate"].nan_values, got["growth_rate"].complete) == (1, False)
+
+
+def test_summary_profile_counts_cells_variables_and_widths(spark, tmp_path):
+    rows = [
+        summary_row("Rt", 1, D(2025, 1, 1), 1.0, 0.9, 1.1, 0.949999988079071),
+        summary_row("Rt", 1, D(2025, 1, 1), 1.0, 0.9, 1.1, 0.95),
+        summary_row("processed_obs_data", 1, D(2025, 1, 1), 4.0),
+        summary_row("processed_obs_data", 2, D(2025, 1, 2), 5.0),
+        summary_row("expected_obs_cases", 3, D(2025, 1, 3), 6.0, 5.0, 7.0, 0.5),
+    ]
+    root = write_tables(spark, str(tmp_path), {"summaries": rows})
+    (r,) = review.validate_summaries(spark, root).collect()
+    assert (r.rows, r.repeated_cells, r.missing_variables, r.odd_widths, r.last_observed, r.last_date) == (
+        5, 1, 1, 1, D(2025, 1, 2), D(2025, 1, 3),
+    )
