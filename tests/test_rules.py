@@ -528,3 +528,39 @@ def test_summary_profile_counts_cells_variables_and_widths(spark, tmp_path):
     assert (r.rows, r.repeated_cells, r.missing_variables, r.odd_widths, r.last_observed, r.last_date) == (
         5, 1, 1, 1, D(2025, 1, 2), D(2025, 1, 3),
     )
+
+
+def test_snapshot_history_jobs(spark, tmp_path):
+    s1, s2, s3 = D(2025, 1, 15), D(2025, 1, 22), D(2025, 1, 29)
+    day = D(2025, 1, 14)
+    rows = [
+        obs_row(s1, day, "AA", "COVID-19", 5),
+        obs_row(s2, day, "AA", "COVID-19", 8),
+        obs_row(s3, day, "AA", "COVID-19", 10),
+        obs_row(s3, day, "US", "COVID-19", 12, facility=None),
+        obs_row(s3, day, "AB", "COVID-19", 4, facility=2),
+        obs_row(s3, day, "AB", "COVID-19", None, facility=3),
+        obs_row(s3, day, "AB", "Influenza", 1, metric="count_total_ed_visits", facility=3),
+    ]
+    root = write_tables(spark, str(tmp_path), {"observations": rows})
+
+    rev = {
+        (r.geo_value, r.report_date): (r["count"], r.prev_report_date, r.revision)
+        for r in snapshots.snapshot_revisions(spark, root).collect()
+    }
+    assert rev[("AA", s1)] == (5, None, None)
+    assert rev[("AA", s2)] == (8, s1, 3)
+    assert rev[("AA", s3)] == (10, s2, 2)
+
+    comp = {r.lag: r for r in snapshots.reporting_completeness(spark, root).collect()}
+    assert (comp[1].pairs, comp[1].reported, comp[1].final) == (1, 5, 10)
+    assert comp[1].completeness == 0.5 and comp[8].completeness == 0.8
+
+    (nat,) = snapshots.national_consistency(spark, root, s3).collect()
+    assert (nat.national, nat.states, nat.difference) == (12, 14, -2)
+
+    cov = {r.report_date: r for r in snapshots.snapshot_coverage(spark, root).collect()}
+    assert (cov[s3].rows, cov[s3].facilities, cov[s3].jurisdictions, cov[s3].diseases, cov[s3].total_value) == (
+        5, 3, 3, 2, 26,
+    )
+    assert (cov[s1].prev_gap_days, cov[s3].prev_gap_days) == (None, 7)
