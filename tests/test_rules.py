@@ -564,3 +564,27 @@ def test_snapshot_history_jobs(spark, tmp_path):
         5, 3, 3, 2, 26,
     )
     assert (cov[s1].prev_gap_days, cov[s3].prev_gap_days) == (None, 7)
+
+
+def test_nowcast_scores_against_final_counts(spark, tmp_path):
+    p = D(2025, 1, 29)
+    meta = [meta_row("j1", "t1", "COVID-19", "AA", p, "2025-01-29T10:00:00Z")]
+    summaries = []
+    for day, (median, lo50, hi50) in {22: (10.0, 8.0, 12.0), 27: (20.0, 18.0, 22.0), 29: (30.0, 25.0, 35.0)}.items():
+        ref = D(2025, 1, day)
+        summaries.append(("j1", "t1", "AA", "COVID-19", "expected_nowcast_cases", day, ref, median, lo50, hi50, 0.5))
+        summaries.append(
+            ("j1", "t1", "AA", "COVID-19", "expected_nowcast_cases", day, ref, median, lo50 - 5, hi50 + 5, 0.949999988079071)
+        )
+    obs = [
+        # the newest snapshot holding a day gives its final count
+        obs_row(D(2025, 1, 29), D(2025, 1, 22), "AA", "COVID-19", 7),
+        obs_row(D(2025, 2, 5), D(2025, 1, 22), "AA", "COVID-19", 11),
+        obs_row(D(2025, 2, 5), D(2025, 1, 27), "AA", "COVID-19/Omicron", 25),
+        obs_row(D(2025, 2, 5), D(2025, 1, 29), "AA", "COVID-19", 30),
+    ]
+    root = write_tables(spark, str(tmp_path), {"run_metadata": meta, "summaries": summaries, "observations": obs})
+    cov = {r._width: (r.pairs, r.covered, r.coverage) for r in review.nowcast_coverage(spark, root).collect()}
+    assert cov == {0.5: (2, 1, 0.5), 0.95: (2, 2, 1.0)}
+    err = {r.horizon: (r.pairs, r.mae, r.bias) for r in review.nowcast_error(spark, root).collect()}
+    assert err == {7: (1, 1.0, -1.0), 2: (1, 5.0, -5.0), 0: (1, 0.0, 0.0)}
