@@ -588,3 +588,40 @@ def test_nowcast_scores_against_final_counts(spark, tmp_path):
     assert cov == {0.5: (2, 1, 0.5), 0.95: (2, 2, 1.0)}
     err = {r.horizon: (r.pairs, r.mae, r.bias) for r in review.nowcast_error(spark, root).collect()}
     assert err == {7: (1, 1.0, -1.0), 2: (1, 5.0, -5.0), 0: (1, 0.0, 0.0)}
+
+
+def test_growth_streaks_reset_on_missing_weeks(spark, tmp_path):
+    from epitrend.plans import trends
+
+    weeks = {D(2025, 1, 1): 0.95, D(2025, 1, 8): 0.8, D(2025, 1, 15): 0.5, D(2025, 1, 22): 0.95,
+             D(2025, 2, 5): 0.95, D(2025, 2, 12): 0.8}
+    meta, summaries, samples = [], [], []
+    for i, (week, share) in enumerate(weeks.items()):
+        job = f"job-{i}"
+        meta.append(meta_row(job, "t1", "COVID-19", "AA", week, f"{week}T10:00:00Z"))
+        final = week - dt.timedelta(days=1)
+        summaries.append((job, "t1", "AA", "COVID-19", "processed_obs_data", 1, final, 3.0, None, None, None))
+        for k in range(20):
+            samples.append((job, "t1", "AA", "COVID-19", final, 1, "Rt", 1, k, k, 1.5 if k < share * 20 else 0.5))
+    root = write_tables(spark, str(tmp_path), {"run_metadata": meta, "summaries": summaries, "samples": samples})
+    got = {r.production_date: (r.category, r.streak) for r in trends.growth_streaks(spark, root).collect()}
+    assert [got[w] for w in weeks] == [
+        ("Growing", 1), ("Likely Growing", 2), ("Not Changing", 0), ("Growing", 1), ("Growing", 1), ("Likely Growing", 2),
+    ]
+
+
+def test_interval_outline_runs_up_then_back_down(spark, tmp_path):
+    r = D(2025, 1, 29)
+    meta = [meta_row("j1", "t1", "COVID-19", "AA", r, "2025-01-29T10:00:00Z")]
+    summaries = [
+        ("j1", "t1", "AA", "COVID-19", "expected_nowcast_cases", d, D(2025, 1, d), 1.0, 10.0 + d, 20.0 + d, 0.5)
+        for d in (27, 25, 26)
+    ]
+    obs = [
+        obs_row(r, D(2025, 1, 26), "AA", "COVID-19", 3),
+        obs_row(D(2025, 1, 22), D(2025, 1, 20), "AA", "COVID-19", 3),
+    ]
+    root = write_tables(spark, str(tmp_path), {"run_metadata": meta, "summaries": summaries, "observations": obs})
+    (row,) = review.interval_ribbons(spark, root, r).collect()
+    assert [x.day for x in row.x] == [25, 26, 26, 25]
+    assert row.y == [45.0, 46.0, 36.0, 35.0]
