@@ -625,3 +625,40 @@ def test_interval_outline_runs_up_then_back_down(spark, tmp_path):
     (row,) = review.interval_ribbons(spark, root, r).collect()
     assert [x.day for x in row.x] == [25, 26, 26, 25]
     assert row.y == [45.0, 46.0, 36.0, 35.0]
+
+
+def test_wide_review_table_and_ranking(spark, tmp_path):
+    from epitrend.plans import publication
+
+    p = D(2025, 1, 29)
+    meta = [
+        meta_row("j1", "t1", "COVID-19", "AA", p, "2025-01-29T23:30:00-0500", model="m1"),
+        meta_row("j1", "t2", "COVID-19", "AB", p, "2025-01-29T10:00:00Z", model="m1"),
+        meta_row("j1", "t3", "COVID-19", "AC", p, "2025-01-29T10:00:00Z", model="m1"),
+    ]
+    summaries = []
+    for task, geo, median in (("t1", "AA", 1.2), ("t2", "AB", 1.2), ("t3", "AC", 0.8)):
+        for day in (27, 28):
+            ref = D(2025, 1, day)
+            summaries += [
+                ("j1", task, geo, "COVID-19", "Rt", day, ref, median, median - 0.1, median + 0.1, 0.5),
+                ("j1", task, geo, "COVID-19", "Rt", day, ref, median, median - 0.3, median + 0.3, 0.949999988079071),
+                ("j1", task, geo, "COVID-19", "expected_obs_cases", day, ref, 9.0, 7.0, 11.0, 0.95),
+            ]
+        summaries.append(("j1", task, geo, "COVID-19", "processed_obs_data", 27, D(2025, 1, 27), 8.0, None, None, None))
+    samples = [
+        ("j1", t, g, "COVID-19", D(2025, 1, 27), 27, "Rt", 1, k, k, 1.5 if k < 3 else 0.5)
+        for t, g in (("t1", "AA"), ("t2", "AB"), ("t3", "AC")) for k in range(4)
+    ]
+    root = write_tables(spark, str(tmp_path), {"run_metadata": meta, "summaries": summaries, "samples": samples})
+    wide = {(r.geo_value, r.reference_date.day): r for r in publication.merged_wide(spark, root, p).collect()}
+    aa27 = wide[("AA", 27)]
+    assert (aa27.rt_median, aa27.rt_lower, aa27.rt_upper) == (1.2, 1.2 - 0.3, 1.2 + 0.3)
+    assert (aa27.expected_obs_cases_lower, aa27.pp_nowcast_median, aa27.data_value) == (7.0, None, 8.0)
+    assert (aa27.run_date, aa27.final_datapoint, aa27.model) == (D(2025, 1, 30), D(2025, 1, 27), "m1")
+    assert wide[("AA", 28)].data_value is None
+    ranks = {r.location: r.rank for r in publication.line_interval_data(spark, root, p).collect()}
+    assert ranks == {"AC": 1, "AA": 2, "AB": 3}
+    final = {(r.geo_value, r.reference_date.day): (r.p_growing, r.category)
+             for r in publication.final_point_trend(spark, root, p).collect()}
+    assert final[("AA", 27)] == (0.75, "Not Changing") and final[("AA", 28)] == (None, None)
