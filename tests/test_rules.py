@@ -662,3 +662,31 @@ def test_wide_review_table_and_ranking(spark, tmp_path):
     final = {(r.geo_value, r.reference_date.day): (r.p_growing, r.category)
              for r in publication.final_point_trend(spark, root, p).collect()}
     assert final[("AA", 27)] == (0.75, "Not Changing") and final[("AA", 28)] == (None, None)
+
+
+def test_index_history_and_replay(spark, tmp_path):
+    t = dt.datetime(2025, 1, 1, 18)
+    versions = [
+        ("v1", t, D(2025, 1, 3), D(2025, 1, 1)),
+        ("v2", t + dt.timedelta(days=1), D(2025, 1, 3), D(2025, 1, 2)),
+        ("v3", t + dt.timedelta(days=7), D(2025, 1, 3), D(2025, 1, 2)),
+        ("v3", t + dt.timedelta(days=7), D(2025, 1, 10), D(2025, 1, 8)),
+        ("v3", t + dt.timedelta(days=7), D(2025, 1, 10), D(2025, 1, 8)),
+    ]
+    meta = [
+        meta_row("j1", "t1", "RSV", "AA", D(2025, 1, 1), "2025-01-02T10:00:00Z"),
+        meta_row("j2", "t1", "RSV", "AA", D(2025, 1, 8), "2025-01-08T10:00:00Z"),
+        meta_row("j3", "t1", "RSV", "AA", D(2025, 1, 15), "2025-01-15T10:00:00Z"),
+    ]
+    root = write_tables(spark, str(tmp_path), {"index_versions": versions, "run_metadata": meta})
+    hist = {r.release_date: tuple(r)[1:] for r in release_index.index_history(spark, root).collect()}
+    assert hist == {
+        D(2025, 1, 3): ("v1", D(2025, 1, 1), D(2025, 1, 2), 1, 3),
+        D(2025, 1, 10): ("v3", D(2025, 1, 8), D(2025, 1, 8), 0, 1),
+    }
+    replay = {r.release_date: tuple(r)[1:] for r in release_index.replay_index(spark, root).collect()}
+    assert replay == {
+        D(2025, 1, 3): (D(2025, 1, 2), D(2025, 1, 2), True),
+        D(2025, 1, 10): (D(2025, 1, 8), D(2025, 1, 8), True),
+        D(2025, 1, 17): (D(2025, 1, 15), None, False),
+    }
