@@ -4,6 +4,8 @@ import math
 import random
 
 import pytest
+from hypothesis import HealthCheck, given, settings
+from hypothesis import strategies as st
 
 from epitrend.operators.quantiles import approx_quantiles, exact_quantiles
 
@@ -52,3 +54,18 @@ def test_approx_quantiles_handle_empty_groups(spark):
     out = {r.g: r for r in approx_quantiles(df, ["g"], {"q50": 0.5}).collect()}
     assert out["a"].n == 0 and out["a"].q50 is None
     assert out["b"].q50 == 1.0
+
+values = st.one_of(st.none(), st.floats(allow_nan=True, allow_infinity=False, width=32), st.sampled_from([0.5, 1.0, 1.5]))
+
+
+@settings(max_examples=6, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.dictionaries(st.sampled_from(["a", "b", "c"]), st.lists(values, max_size=60), min_size=1))
+def test_exact_quantiles_on_generated_groups(spark, groups):
+    rows = [(g, v) for g, vals in groups.items() for v in vals] or [("a", None)]
+    df = spark.createDataFrame(rows, "g string, value double")
+    out = {r.g: r for r in exact_quantiles(df, ["g"], PROBS, accuracy=100, histogram_limit=8).collect()}
+    for g, vals in groups.items():
+        if not vals:
+            continue
+        for name, p in PROBS.items():
+            assert getattr(out[g], name) == brute(vals, p), (g, name)
