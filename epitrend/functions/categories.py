@@ -6,7 +6,7 @@ posterior draws above 1 is binned into five right-closed classes.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 # Trend classes with their bounds (lower exclusive except Declining), map
@@ -69,3 +69,23 @@ def category_dimension(spark: SparkSession) -> DataFrame:
         CATEGORY_TABLE,
         "category string, hex string, lower_threshold double, upper_threshold double",
     )
+
+
+def categorize(df: DataFrame, categories: DataFrame, value: str = "p_growing", out: str = "category") -> DataFrame:
+    """Forward as-of lookup of a category table: the class with the smallest upper threshold at or above the value.
+
+    ``categories`` is data (``category``, ``upper_threshold``), so a release
+    can use its own classes.  Each class covers ``(previous upper, upper]``
+    with the lowest class open below; the class table (a handful of rows) is
+    broadcast and matched by range.  Values above every threshold, and nulls, get null.
+    """
+    classes = categories.where(F.col("upper_threshold").isNotNull()).select(
+        F.col("category").alias("_class"), F.col("upper_threshold").alias("_hi")
+    )
+    ordered = classes.withColumn("_lo", F.lag("_hi").over(Window.orderBy("_hi")))
+    cond = (F.col("_lo").isNull() | (F.col(value) > F.col("_lo"))) & (F.col(value) <= F.col("_hi"))
+    return (
+        df.join(F.broadcast(ordered), cond, "left")
+        .withColumnRenamed("_class", out)
+        .drop("_lo", "_hi")
+    )
