@@ -21,6 +21,8 @@ CATEGORY_TABLE = [
     ("Not Estimated", "#ffffff", None, None),
 ]
 CATEGORY_ORDER = [row[0] for row in CATEGORY_TABLE]
+# Largest class table broadcast by :func:`categorize`.
+MAX_CLASSES = 10_000
 NOT_ESTIMATED = "Not Estimated"
 
 
@@ -84,8 +86,10 @@ def categorize(df: DataFrame, categories: DataFrame, value: str = "p_growing", o
     )
     ordered = classes.withColumn("_lo", F.lag("_hi").over(Window.orderBy("_hi")))
     cond = (F.col("_lo").isNull() | (F.col(value) > F.col("_lo"))) & (F.col(value) <= F.col("_hi"))
+    # The class table is counted before it is broadcast.
+    small = ordered.count() <= MAX_CLASSES
     return (
-        df.join(F.broadcast(ordered), cond, "left")
+        df.join(F.broadcast(ordered) if small else ordered, cond, "left")
         .withColumnRenamed("_class", out)
         .drop("_lo", "_hi")
     )
