@@ -101,3 +101,11 @@ def test_release_from_the_store_equals_release_from_tables(spark, store, tmp_pat
     )
     assert from_store.count() > 0
     assert from_store.exceptAll(from_tables).count() == 0 and from_tables.exceptAll(from_store).count() == 0
+
+
+def test_missing_file_is_found_when_reading_by_glob(spark, store):
+    path, _ = store
+    winners = runs.latest_runs(run_store.read_run_metadata(spark, path)).select("job_id", "task_id")
+    fake = spark.createDataFrame([("no-such-job", "task-0001")], "job_id string, task_id string")
+    with pytest.raises(FileNotFoundError):
+        run_store.read_task_files(spark, path, winners.unionByName(fake), "samples", path_list_limit=0)
