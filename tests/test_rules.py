@@ -690,3 +690,41 @@ def test_index_history_and_replay(spark, tmp_path):
         D(2025, 1, 10): (D(2025, 1, 8), D(2025, 1, 8), True),
         D(2025, 1, 17): (D(2025, 1, 15), None, False),
     }
+
+
+def test_run_audits_on_a_small_store(spark, tmp_path):
+    p1, p2 = D(2025, 1, 22), D(2025, 1, 29)
+    created = dt.datetime(2025, 1, 29, 12)
+    meta = [
+        meta_row("job-a", "t1", "COVID-19", "AA", p1, "2025-01-22T10:00:00Z", report=D(2025, 1, 21)),
+        meta_row("job-b", "t1", "COVID-19", "AA", p2, "2025-01-29T10:00:00Z", created=created),
+        meta_row("job-b", "t2", "Influenza", "AB", p2, "2025-01-30T01:00:00Z", created=created),
+        meta_row("job-b", "t3", "Influenza", "AB", p2, "2025-01-29T01:00:00Z", report=D(2025, 1, 28)),
+        meta_row("job-c", "t1", "COVID-19", "AB", p2, "2025-01-29T10:00", path="job-c/t1/notes.json"),
+    ]
+    summaries = [("job-b", "t1", "AA", "COVID-19", "processed_obs_data", 1, D(2025, 1, 27), 4.0, None, None, None)]
+    samples = [("job-x", "t9", "AA", "COVID-19", D(2025, 1, 27), 1, "Rt", 1, 1, 1, 1.2)]
+    locations = [(1, "AA", "Aland", False, 10), (2, "AB", "Abria", False, 20)]  # made-up jurisdictions
+    root = write_tables(
+        spark, str(tmp_path),
+        {"run_metadata": meta, "summaries": summaries, "samples": samples, "locations": locations},
+    )
+    jobs = {r.job_id: (r.tasks, r.diseases, r.first_production_date) for r in manifest.distinct_jobs(spark, root).collect()}
+    assert jobs == {"job-a": (1, "COVID-19", p1), "job-b": (2, "COVID-19,Influenza", p2)}
+    (counts,) = manifest.release_counts(spark, root).collect()
+    assert (counts.documents, counts.valid_runs, counts.winners, counts.jobs) == (5, 4, 3, 2)
+    (single,) = manifest.check_single_date(spark, root, p2).collect()
+    assert (single.n_runs, single.report_ok, single.n_run_dates, single.run_ok) == (2, True, 2, False)
+    kinds = {r.date: (r.kind, r.weekday_offset) for r in manifest.release_friday_dates(spark, root).collect()}
+    assert kinds[D(2025, 1, 21)] == ("report", 3) and kinds[p2] == ("both", 2)
+    missing = sorted((r.disease, r.production_date, r.geo_value) for r in manifest.missing_series(spark, root).collect())
+    assert missing == [("COVID-19", p1, "AB"), ("COVID-19", p2, "AB"), ("Influenza", p2, "AA")]
+    orphans = sorted((r.job_id, r.task_id, r.issue) for r in manifest.orphan_tasks(spark, root).collect())
+    assert ("job-x", "t9", "samples_without_document") in orphans
+    assert ("job-b", "t1", "no_samples") in orphans and ("job-b", "t2", "no_summaries") in orphans
+    finals = {r.task_id: (r.final_datapoint, r.days_short) for r in manifest.series_final_points(spark, root).collect()
+              if r.job_id == "job-b"}
+    assert finals == {"t1": (D(2025, 1, 27), 2), "t2": (None, None)}
+    found = {r.path for r in manifest.discover_run_files(spark, root).collect()}
+    assert found == {"job-b/tasks/t1/metadata.json", "job-b/tasks/t2/metadata.json",
+                     "job-a/tasks/t1/metadata.json", "job-b/tasks/t3/metadata.json"}
