@@ -728,3 +728,30 @@ def test_run_audits_on_a_small_store(spark, tmp_path):
     found = {r.path for r in manifest.discover_run_files(spark, root).collect()}
     assert found == {"job-b/tasks/t1/metadata.json", "job-b/tasks/t2/metadata.json",
                      "job-a/tasks/t1/metadata.json", "job-b/tasks/t3/metadata.json"}
+
+
+def test_trend_revisions_and_rerun_shift(spark, tmp_path):
+    from epitrend.plans import trends
+
+    p1, p2 = D(2025, 1, 22), D(2025, 1, 29)
+    shared = D(2025, 1, 20)
+    meta = [
+        meta_row("j1", "t1", "RSV", "AA", p1, "2025-01-22T10:00:00Z"),
+        meta_row("j2", "t1", "RSV", "AA", p2, "2025-01-29T10:00:00Z"),
+        meta_row("j3", "t1", "RSV", "AA", p2, "2025-01-29T09:00:00Z"),
+    ]
+
+    def draws(job, ref, above, total=10):
+        return [(job, "t1", "AA", "RSV", ref, 1, "Rt", 1, k, k, 1.5 if k < above else 0.5) for k in range(total)]
+
+    samples = draws("j1", shared, 2) + draws("j2", shared, 9) + draws("j2", p2, 5) + draws("j3", p2, 1)
+    root = write_tables(spark, str(tmp_path), {"run_metadata": meta, "samples": samples})
+    (rev,) = trends.trend_revisions(spark, root).collect()
+    assert (rev.reference_date, rev.production_date, rev.prev_production_date) == (shared, p2, p1)
+    assert (rev.prev_p_growing, rev.p_growing, rev.prev_category, rev.category, rev.changed) == (
+        0.2, 0.9, "Likely Declining", "Likely Growing", True,
+    )
+    assert abs(rev.delta - 0.7) < 1e-12
+    (shift,) = trends.rerun_trend_shift(spark, root).collect()
+    assert (shift.job_id, shift.win_job_id, shift.p_run, shift.p_winner) == ("j3", "j2", 0.1, 0.5)
+    assert abs(shift.delta + 0.4) < 1e-12
