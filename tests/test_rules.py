@@ -755,3 +755,47 @@ def test_trend_revisions_and_rerun_shift(spark, tmp_path):
     (shift,) = trends.rerun_trend_shift(spark, root).collect()
     assert (shift.job_id, shift.win_job_id, shift.p_run, shift.p_winner) == ("j3", "j2", 0.1, 0.5)
     assert abs(shift.delta + 0.4) < 1e-12
+
+
+def test_summary_medians_against_draw_medians(spark, tmp_path):
+    from epitrend.plans import draws
+
+    p = D(2025, 1, 29)
+    day = D(2025, 1, 27)
+    meta = [meta_row("j1", "t1", "RSV", "AA", p, "2025-01-29T10:00:00Z")]
+    summaries = [
+        ("j1", "t1", "AA", "RSV", "Rt", 1, day, 1.0, 0.9, 1.1, 0.5),
+        ("j1", "t1", "AA", "RSV", "Rt", 1, day, 1.0, 0.8, 1.2, 0.949999988079071),
+        ("j1", "t1", "AA", "RSV", "expected_obs_cases", 1, day, 0.0, 0.0, 1.0, 0.5),
+    ]
+    values = [0.7, 0.9, 1.2, 1.3, None, float("nan")]
+    samples = [("j1", "t1", "AA", "RSV", day, 1, "Rt", 1, k, k, v) for k, v in enumerate(values)]
+    samples += [("j1", "t1", "AA", "RSV", day, 1, "expected_obs_cases", 1, k, k, float(k)) for k in range(3)]
+    root = write_tables(spark, str(tmp_path), {"run_metadata": meta, "summaries": summaries, "samples": samples})
+    got = {r._variable: (r.summary_median, r.draw_median, r.rel_diff)
+           for r in draws.summary_draw_agreement(spark, root).collect()}
+    # four usable Rt draws: the 2nd smallest is the median
+    assert got["Rt"][:2] == (1.0, 0.9) and abs(got["Rt"][2] + 0.1) < 1e-12
+    assert got["expected_obs_cases"] == (0.0, 1.0, None)
+
+
+def test_published_history_follows_the_current_index(spark, tmp_path):
+    from epitrend.plans import trends
+
+    versions = [
+        ("v1", dt.datetime(2025, 1, 24, 18), D(2025, 1, 24), D(2025, 1, 22)),
+        ("v2", dt.datetime(2025, 1, 31, 18), D(2025, 1, 24), D(2025, 1, 22)),
+        ("v2", dt.datetime(2025, 1, 31, 18), D(2025, 1, 31), D(2025, 1, 29)),
+    ]
+    meta, summaries, samples = [], [], []
+    for job, week, share in (("j1", D(2025, 1, 22), 0.05), ("j2", D(2025, 1, 29), 0.95), ("j3", D(2025, 2, 5), 0.5)):
+        meta.append(meta_row(job, "t1", "RSV", "AA", week, f"{week}T10:00:00Z"))
+        final = week - dt.timedelta(days=2)
+        summaries.append((job, "t1", "AA", "RSV", "processed_obs_data", 1, final, 3.0, None, None, None))
+        samples += [(job, "t1", "AA", "RSV", final, 1, "Rt", 1, k, k, 1.5 if k < share * 20 else 0.5) for k in range(20)]
+    root = write_tables(
+        spark, str(tmp_path),
+        {"index_versions": versions, "run_metadata": meta, "summaries": summaries, "samples": samples},
+    )
+    got = {r.release_date: (r.final_datapoint, r.category) for r in trends.published_trend_history(spark, root).collect()}
+    assert got == {D(2025, 1, 24): (D(2025, 1, 20), "Declining"), D(2025, 1, 31): (D(2025, 1, 27), "Growing")}
