@@ -799,3 +799,33 @@ def test_published_history_follows_the_current_index(spark, tmp_path):
     )
     got = {r.release_date: (r.final_datapoint, r.category) for r in trends.published_trend_history(spark, root).collect()}
     assert got == {D(2025, 1, 24): (D(2025, 1, 20), "Declining"), D(2025, 1, 31): (D(2025, 1, 27), "Growing")}
+
+
+def test_format_snapshot_cuts_off_from_the_report_date(spark, tmp_path):
+    s, r = D(2025, 1, 22), D(2025, 1, 29)
+    rows = [
+        obs_row(s, r - dt.timedelta(days=56), "AA", "Influenza", 2),
+        obs_row(s, r - dt.timedelta(days=57), "AA", "Influenza", 3),
+        obs_row(r, r - dt.timedelta(days=10), "AA", "Influenza", 4),
+    ]
+    root = write_tables(spark, str(tmp_path), {"observations": rows})
+    got = [tuple(x) for x in snapshots.format_snapshot(spark, root, s, r).collect()]
+    assert got == [(r - dt.timedelta(days=56), "AA", "Influenza", 2)]
+    assert snapshots.format_snapshot(spark, root, D(2025, 1, 15)).count() == 0
+
+
+def test_exceedances_outside_the_expected_interval(spark, tmp_path):
+    r, prev = D(2025, 1, 29), D(2025, 1, 22)
+    meta = [meta_row("j1", "t1", "COVID-19", "AA", r, "2025-01-29T10:00:00Z")]
+    summaries = [
+        ("j1", "t1", "AA", "COVID-19", "expected_obs_cases", d, D(2025, 1, d), 10.0, 8.0, 12.0, 0.95) for d in (25, 26, 27)
+    ] + [("j1", "t1", "AA", "COVID-19", "expected_obs_cases", 25, D(2025, 1, 25), 10.0, 9.5, 10.5, 0.5)]
+    obs = [
+        obs_row(r, D(2025, 1, 25), "AA", "COVID-19", 7),
+        obs_row(r, D(2025, 1, 26), "AA", "COVID-19", 12),
+        obs_row(r, D(2025, 1, 27), "AA", "COVID-19", 13),
+        obs_row(prev, D(2025, 1, 20), "AA", "COVID-19", 1),
+    ]
+    root = write_tables(spark, str(tmp_path), {"run_metadata": meta, "summaries": summaries, "observations": obs})
+    got = sorted((x.reference_date.day, x.side) for x in review.interval_exceedances(spark, root, r).collect())
+    assert got == [(25, "below"), (27, "above")]
