@@ -829,3 +829,10 @@ def test_exceedances_outside_the_expected_interval(spark, tmp_path):
     root = write_tables(spark, str(tmp_path), {"run_metadata": meta, "summaries": summaries, "observations": obs})
     got = sorted((x.reference_date.day, x.side) for x in review.interval_exceedances(spark, root, r).collect())
     assert got == [(25, "below"), (27, "above")]
+
+
+def test_trend_table_is_ordered_by_jurisdiction_disease_and_date(spark, data_dir):
+    from epitrend.plans import trends
+
+    rows = [(r.geo_value, r.disease, r.reference_date) for r in trends.trend_categories(spark, f"{data_dir}/sf0.01").collect()]
+    assert rows == sorted(rows)
