@@ -109,3 +109,14 @@ def test_missing_file_is_found_when_reading_by_glob(spark, store):
     fake = spark.createDataFrame([("no-such-job", "task-0001")], "job_id string, task_id string")
     with pytest.raises(FileNotFoundError):
         run_store.read_task_files(spark, path, winners.unionByName(fake), "samples", path_list_limit=0)
+
+
+def test_documents_read_with_a_declared_schema(spark, store):
+    path, root = store
+    schema = (
+        "job_id string, task_id string, disease string, geo_value string, "
+        "production_date string, report_date string, run_at string, model string"
+    )
+    docs = run_store.read_run_metadata(spark, path, schema=schema)
+    assert dict(docs.dtypes)["production_date"] == "date"
+    assert docs.count() == spark.read.parquet(f"{root}/run_metadata.parquet").count()
