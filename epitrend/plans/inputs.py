@@ -13,6 +13,7 @@ DEFAULT_PRODUCTION_DATE = "2025-01-29"
 
 
 def table(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """One input table under ``root``, with its required columns checked."""
     return read_table(spark, root, name)
 
 
@@ -24,6 +25,7 @@ class Winners:
     doc_count: int
 
     def tasks(self, *extra: str) -> DataFrame:
+        """Winners' task ids (and ``extra`` columns), broadcast within the bound."""
         return runs.winner_tasks(self.frame, self.doc_count, *extra)
 
 
@@ -34,6 +36,7 @@ def winners(
     hi=runs.DEFAULT_HI,
     production_date=None,
 ) -> Winners:
+    """Latest valid run per disease, jurisdiction and week in ``[lo, hi]``."""
     meta = table(spark, root, "run_metadata")
     return Winners(runs.latest_runs(meta, lo, hi, production_date), document_count(spark, root))
 
