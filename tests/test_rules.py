@@ -856,3 +856,18 @@ def test_review_rows_take_the_largest_point_value_across_widths(spark, tmp_path)
     )
     assert aa.expected_nowcast_cases is None
     assert got["US"].time is None  # no national run: the national counts stand alone
+
+
+def test_default_index_updates_on_the_latest_version(spark, tmp_path):
+    t = dt.datetime(2025, 1, 29, 18)
+    versions = [
+        ("v1", t, D(2025, 1, 31), D(2025, 1, 29)),
+        ("v1", t, D(2025, 3, 28), D(2025, 3, 26)),
+    ]
+    root = write_tables(spark, str(tmp_path), {"index_versions": versions})
+    got = [tuple(r) for r in release_index.upsert_index(spark, root).collect()]
+    assert got == [
+        (D(2025, 1, 31), D(2025, 1, 30)),
+        (D(2025, 3, 28), D(2025, 3, 26)),
+        (D(2025, 4, 4), D(2025, 4, 2)),
+    ]
