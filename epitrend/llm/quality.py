@@ -22,6 +22,9 @@ from pyspark.sql import types as T
 
 from epitrend.llm.staging import staged
 
+#: Labelled documents that ``keep_good`` learns from, at most.
+SAMPLE = 20_000
+
 STATISTICS = (
     "upper", "digits", "sentence_marks", "symbols", "spaces", "word_length",
     "distinct_words", "top_word", "repeated_neighbours", "distinct_lines", "marked_words",
@@ -121,14 +124,14 @@ def fit_quality(rows: DataFrame, statistics: str, label: str, shrinkage: float =
             for j in range(i + 1):
                 scatter[k, i, j] = scatter[k, j, i] = r[f"p{i}_{j}"] - n[k] * means[k, i] * means[k, j]
     pooled = np.maximum(np.diagonal(scatter.sum(axis=0)) / n.sum(), 1e-3)
+    rows = n.copy()
     for k in {0, 1} - set(found):
-        means[k], scatter[k] = means[1 - k], scatter[1 - k] * (1 / n[1 - k])
+        means[k], scatter[k], rows[k] = means[1 - k], scatter[1 - k], n[1 - k]
     whiten, offsets = np.zeros((2, d, d)), np.zeros(2)
     for k in (0, 1):
         # A class of few rows leans more on the pooled variances.
-        weight = shrinkage + (1 - shrinkage) * d / (d + n[k])
-        source = scatter[k] / max(n[k], 1)
-        covariance = (1 - weight) * source + weight * np.diag(pooled)
+        weight = shrinkage + (1 - shrinkage) * d / (d + rows[k])
+        covariance = (1 - weight) * scatter[k] / rows[k] + weight * np.diag(pooled)
         factor = np.linalg.cholesky(covariance)
         whiten[k] = np.linalg.inv(factor)
         offsets[k] = np.log((n[k] + 1) / (n.sum() + 2)) - np.log(np.diagonal(factor)).sum()
@@ -166,10 +169,16 @@ def score_documents(docs: DataFrame, labels: DataFrame, folds: int = 5, fold: in
     return rows.select("doc_id", "held_out", quality_score(model, F.col("statistics")).alias("score"))
 
 
-def keep_good(docs: DataFrame, labels: DataFrame, threshold: float = 0.3) -> DataFrame:
-    """``docs`` whose score reaches ``threshold``, in the same columns; learns from all labels."""
-    training = docs.select("doc_id", "text").join(labels.select("doc_id", "quality"), "doc_id")
-    model = fit_quality(training.select("quality", _statistics("text").alias("statistics")), "statistics", "quality")
+def keep_good(docs: DataFrame, labels: DataFrame, threshold: float = 0.3, sample: int = SAMPLE) -> DataFrame:
+    """``docs`` whose score reaches ``threshold``, in the same columns.
+
+    Learns from at most ``sample`` labelled documents, chosen by a hash of their
+    id, so that no text has to be joined with a large table.
+    """
+    known = labels.where(F.col("quality").isin(0, 1)).select(F.col("doc_id").alias("_labelled"), F.col("quality").alias("_quality"))
+    chosen = known.orderBy(F.xxhash64("_labelled", F.lit("sample")), "_labelled").limit(sample)
+    training = docs.select("doc_id", "text").join(F.broadcast(chosen), F.col("doc_id") == F.col("_labelled"))
+    model = fit_quality(training.select("_quality", _statistics("text").alias("_statistics")), "_statistics", "_quality")
     return docs.where(quality_score(model, _statistics("text")) >= threshold)
 
 
