@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from epitrend.llm.staging import staged
+
 _SPACE = " \t\n\x0b\f\r"
 _UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
@@ -50,7 +52,8 @@ def drop_shared_lines(
     )
     # One row for each document and key first: a key's documents are then a plain
     # count, which every task sums up before the shuffle however common the key.
-    shared = (
+    # Written out, so that the join below meets plain rows on both sides and Spark can split a frequent key.
+    shared = staged(
         docs.select(F.col(id_col).alias("_id"), F.explode(F.split(text, "\n")).alias("_line"))
         .select("_id", line_key(F.col("_line")).alias("_key"))
         .where(F.char_length("_key") >= min_chars)
@@ -60,7 +63,8 @@ def drop_shared_lines(
         .groupBy("_h1", "_h2")
         .agg(F.count("*").alias("_documents"), F.max("_id").alias("_keeper"))
         .where(F.col("_documents") >= min_documents)
-        .select("_h1", "_h2", "_keeper")
+        .select("_h1", "_h2", "_keeper"),
+        "shared-lines",
     )
     dropped = (
         lines.join(shared, ["_h1", "_h2"])
