@@ -42,10 +42,11 @@ def connected_components(edges: DataFrame) -> DataFrame:
             break
         before = state
         both = links.select(F.col("hi").alias("u"), F.col("lo").alias("v")).union(links.select("lo", "hi"))
-        least = both.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m"))
+        # Written out, so that Spark can split a node with very many links in the join.
+        least = staged(both.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m")), "least")
         large = both.where("v > u").join(least, "u").select(F.col("v").alias("hi"), F.col("m").alias("lo")).distinct()
         large = staged(large, "links")
-        least = large.groupBy("hi").agg(F.min("lo").alias("m"))
+        least = staged(large.groupBy("hi").agg(F.min("lo").alias("m")), "least")
         small = large.join(least, "hi").where("lo <> m").select(F.col("lo").alias("hi"), F.col("m").alias("lo"))
         links = staged(small.union(least.select("hi", "m")).distinct(), "links")
     return links.select(F.col("hi").alias("node"), F.col("lo").alias("component")).union(

@@ -201,7 +201,8 @@ def drop_repeated_strings(
         long.select("text", "t1", "t2").mapInPandas(find_stretches, "t1 long, t2 long, first int, last int, anchor long, digest long"),
         "stretches",
     )
-    shared = all_stretches.groupBy("anchor").count().where("count > 1").select("anchor")
+    # Tables that a join meets are written out first, so that Spark can split a frequent key.
+    shared = staged(all_stretches.groupBy("anchor").count().where("count > 1").select("anchor"), "shared-anchors")
     stretches = staged(all_stretches.join(shared, "anchor"), "shared-stretches")
     # One place stands for all equal stretches.
     kinds = staged(
@@ -267,7 +268,7 @@ def drop_repeated_strings(
         .select("anchor", "digest", "bytes")
         .mapInPandas(digest_windows, f"w1 long, w2 long, {runs}")
     )
-    again = windows.groupBy("w1", "w2").agg(F.count("*").alias("n")).where("n > 1").select("w1", "w2")
+    again = staged(windows.groupBy("w1", "w2").agg(F.count("*").alias("n")).where("n > 1").select("w1", "w2"), "repeated-windows")
     many = windows.join(again, ["w1", "w2"]).select("anchor", "digest", "from", "to")
 
     span = lambda start, stop: F.struct(start.cast("int").alias("start"), stop.cast("int").alias("stop")).alias("span")
