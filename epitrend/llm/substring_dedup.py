@@ -28,7 +28,7 @@ from epitrend.llm.shingles import BLOCK, prefix_sums, span_hashes
 from epitrend.llm.staging import staged
 
 #: Different stretches of one anchor that one task sorts; anchors with more are counted by digests.
-STRETCHES_PER_TASK = 128
+STRETCHES_PER_TASK = 1_024
 
 
 def _window_minimum(values: np.ndarray, width: int) -> np.ndarray:
@@ -110,6 +110,11 @@ def longest_previous(order: np.ndarray, common: np.ndarray) -> np.ndarray:
     # Positions that share nothing with their neighbours need no search.
     near = np.flatnonzero(common > 0)
     for start, stop in _runs(near):
+        if (common[start:stop] == common[start]).all():
+            # All share one length: each but the smallest has an earlier match of that length.
+            own = order[start - 1 : stop]
+            longest[own[own != own.min()]] = common[start]
+            continue
         own = order[start - 1 : stop].tolist()
         shared = common[start - 1 : stop].tolist()
         for values, between in ((own, shared), (own[::-1], [0, *shared[:0:-1]])):
@@ -145,17 +150,22 @@ def repeated_windows(stretches: list[bytes], length: int) -> list[list[tuple[int
     data = np.frombuffer(b"".join(stretches), dtype=np.uint8)
     begin = np.cumsum([0, *map(len, stretches)])[:-1]
     start = np.concatenate([b + np.arange(c) for b, c in zip(begin, counts)])
-    suffixes = np.lib.stride_tricks.sliding_window_view(data, length)[start]
-    order = np.argsort(np.ascontiguousarray(suffixes).view(f"S{length}").ravel(), kind="stable")
-    ranked = suffixes[order]
-    differ = ranked[1:] != ranked[:-1]
-    common = np.r_[0, np.where(differ.any(axis=1), differ.argmax(axis=1), length)]
-    common[common < length] = 0  # shorter matches don't count here
-    n = len(order)
-    earlier = longest_previous(order, common)
-    # Numbered from the end, later places become earlier ones.
-    later = longest_previous(n - 1 - order, common)[::-1]
-    repeated = np.maximum(earlier, later) >= length
+    # A window whose hash occurs once has no equal and needs no place in the order.
+    total = [prefix_sums(np.frombuffer(s, dtype=np.uint8)) for s in stretches]
+    hashes = np.concatenate([span_hashes(t, np.arange(c), np.arange(c) + length) for t, c in zip(total, counts)])
+    _, which, often = np.unique(hashes, return_inverse=True, return_counts=True)
+    some = np.flatnonzero(often[which] > 1)
+    repeated = np.zeros(len(start), dtype=bool)
+    if len(some):
+        suffixes = np.lib.stride_tricks.sliding_window_view(data, length)[start[some]]
+        order = np.argsort(suffixes.view(f"S{length}").ravel(), kind="stable")
+        ranked = suffixes.view(f"S{length}").ravel()[order]
+        same = ranked[1:] == ranked[:-1]
+        common = np.r_[0, np.where(same, length, 0)]  # shorter matches don't count here
+        earlier = longest_previous(order, common)
+        # Numbered from the end, later places become earlier ones.
+        later = longest_previous(len(order) - 1 - order, common)[::-1]
+        repeated[some] = np.maximum(earlier, later) >= length
     offsets = np.cumsum(counts) - counts
     return [[(a, b - 1) for a, b in _runs(np.flatnonzero(repeated[o : o + c]))] for o, c in zip(offsets, counts)]
 
