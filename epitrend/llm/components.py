@@ -35,18 +35,20 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     apart = edges.where(F.col("a") != F.col("b"))
     links = staged(apart.select(F.greatest("a", "b").alias("hi"), F.least("a", "b").alias("lo")).distinct(), "links")
-    before = None
     while True:
-        state = links.agg(F.count("*"), F.bit_xor(F.xxhash64("hi", "lo")), F.sum(F.xxhash64("lo", "hi") % 1_000_003)).first()
-        if state == before or state[0] == 0:
+        # Done when each larger node has one link and no node is larger in one link and smaller in another.
+        ends = links.select(F.col("hi").alias("node"), F.lit(1).alias("up"), F.lit(0).alias("down")).union(
+            links.select("lo", F.lit(0), F.lit(1))
+        )
+        seen = ends.groupBy("node").agg(F.sum("up").alias("up"), F.max("down").alias("down"))
+        if seen.where((F.col("up") > 1) | (F.col("up") == 1) & (F.col("down") == 1)).isEmpty():
             break
-        before = state
         both = links.select(F.col("hi").alias("u"), F.col("lo").alias("v")).union(links.select("lo", "hi"))
         # Written out, so that Spark can split a node with very many links in the join.
         least = staged(both.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m")), "least")
         large = both.where("v > u").join(least, "u").select(F.col("v").alias("hi"), F.col("m").alias("lo")).distinct()
         large = staged(large, "links")
-        least = staged(large.groupBy("hi").agg(F.min("lo").alias("m")), "least")
+        least = large.groupBy("hi").agg(F.min("lo").alias("m"))
         small = large.join(least, "hi").where("lo <> m").select(F.col("lo").alias("hi"), F.col("m").alias("lo"))
         links = staged(small.union(least.select("hi", "m")).distinct(), "links")
     return links.select(F.col("hi").alias("node"), F.col("lo").alias("component")).union(

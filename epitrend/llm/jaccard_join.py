@@ -29,7 +29,7 @@ from epitrend.llm.shingles import mix, shingle_sets
 from epitrend.llm.staging import staged
 
 #: Sets of a family in one tile on average; a task holds two tiles.
-TILE_SETS = 128
+TILE_SETS = 1_024
 #: Each band's largest size over its smallest.
 _BAND = 1.35
 #: Shingles of an enlarged segment over those of a plain one.
@@ -215,12 +215,12 @@ def similar_documents(
                 )
 
     signed = source.mapInPandas(sign, "signature long, set_id long, with long, tied boolean")
-    # Each signature's sets in order: every one is tied to the one before it.
-    before = F.lag("set_id").over(Window.partitionBy("tied", "signature").orderBy("set_id"))
+    # Every set is tied to the smallest with its signature.
+    least = F.min("set_id").over(Window.partitionBy("tied", "signature").orderBy("set_id"))
     ties = (
-        signed.withColumn("before", before)
-        .select(F.col("set_id").alias("a"), F.when(F.col("tied"), F.col("with")).otherwise(F.col("before")).alias("b"))
-        .where("b is not null")
+        signed.withColumn("least", least)
+        .select(F.col("set_id").alias("a"), F.when(F.col("tied"), F.col("with")).otherwise(F.col("least")).alias("b"))
+        .where("a <> b")
     )
     families = staged(connected_components(ties), "families")
 
@@ -288,8 +288,8 @@ def similar_documents(
 
     linked = connected_components(dealt.mapInPandas(compare, "a long, b long"))
     grouped = known.join(linked, F.col("set_id") == F.col("node"), "left").withColumn("group", F.coalesce("component", "set_id"))
-    least = grouped.where("group is not null").groupBy(F.col("group").alias("of")).agg(F.min("doc_id").alias("component_id"))
-    return grouped.join(least, F.col("group") == F.col("of"), "left").select(
+    named = grouped.where("group is not null").groupBy(F.col("group").alias("of")).agg(F.min("doc_id").alias("component_id"))
+    return grouped.join(named, F.col("group") == F.col("of"), "left").select(
         "doc_id", "n_shingles", "set_id", F.when(F.col("of").isNull(), F.col("doc_id")).otherwise(F.col("component_id")).alias("component_id")
     )
 
