@@ -18,11 +18,6 @@ def release_friday(d: Column | str) -> Column:
     return F.next_day(F.date_sub(c, 1), "FRI")
 
 
-def release_friday_of(d: dt.date) -> dt.date:
-    """Driver-side version of :func:`release_friday` for parameters."""
-    return d + dt.timedelta(days=(4 - d.weekday()) % 7)
-
-
 def days_between(later: Column | str, earlier: Column | str) -> Column:
     """Whole days from ``earlier`` to ``later`` as an int."""
     a = F.col(later) if isinstance(later, str) else later

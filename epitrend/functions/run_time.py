@@ -15,13 +15,14 @@ import re
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# yyyy-MM-ddTHH:mm:ss followed by Z, +HHMM, -HHMM, +HH:MM or -HH:MM.
+# yyyy-MM-ddTHH:mm:ss followed by Z, +HHMM, -HHMM, +HH:MM or -HH:MM, and nothing
+# after it (``$`` would allow a line end).  Seconds end at 59, offsets at 23:59.
 RUN_AT_PATTERN = (
-    r"^(\d{4})-(\d{2})-(\d{2})T(\d{2}):(\d{2}):(\d{2})"
-    r"(Z|([+-])(\d{2}):?(\d{2}))$"
+    r"^(\d{4})-(\d{2})-(\d{2})T(\d{2}):(\d{2}):([0-5]\d)"
+    r"(Z|([+-])([01]\d|2[0-3]):?([0-5]\d))\z"
 )
 # The same local time with no offset at all.
-LOCAL_ONLY_PATTERN = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}$"
+LOCAL_ONLY_PATTERN = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}\z"
 
 
 def _group(c: Column, i: int) -> Column:

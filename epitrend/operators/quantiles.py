@@ -4,16 +4,16 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from epitrend.operators.runs import bounded_broadcast
+from epitrend.session import staged_table
 
-# Rows of a bracket table broadcast against the draws (about 120 bytes each).
-TARGET_BROADCAST_ROWS = 2_000_000
-# Grid of percentiles used to narrow the bracket of a very large group.
-REFINE_GRID = 1024
+# Rows of a bracket table broadcast against the draws (about 300 bytes each).
+TARGET_BROADCAST_ROWS = 500_000
+# Parts a bracket is divided into before its values are put in order.
+BRACKET_PARTS = 1024
 
 
 def usable(value: Column | str = "value") -> Column:
@@ -27,23 +27,8 @@ def nearest_rank(p: float, n: Column) -> Column:
     return F.greatest(F.lit(1), F.ceil(F.lit(p) * n)).cast("bigint")
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Keep a small intermediate table that several jobs of one query reuse.
-
-    Persisted to executor memory and disk; if an executor is lost, its
-    blocks are recomputed from lineage.
-    """
-    return df.persist(StorageLevel.MEMORY_AND_DISK)
-
-
 def exact_quantiles(
-    draws: DataFrame,
-    keys,
-    probs: dict[str, float],
-    value: str = "value",
-    accuracy: int = 1000,
-    histogram_limit: int = 200_000,
-    max_rounds: int = 8,
+    draws: DataFrame, keys, probs: dict[str, float], value: str = "value", accuracy: int = 1000
 ) -> DataFrame:
     """Nearest-rank quantiles of the usable values of each group, and their count ``n``.
 
@@ -53,78 +38,78 @@ def exact_quantiles(
        Greenwald-Khanna summary; its quantiles at ``p -/+ 3 / accuracy``
        bracket the k-th value (the summary's rank error is at most
        ``n / accuracy``, doubled by merging).
-    2. The draws are joined to the brackets (broadcast when the bracket
-       table's row count allows) and counted per distinct value inside the
-       bracket, with one extra bucket for the values below it; both are
-       partial aggregates.  A running count over that small histogram
-       finds the k-th value.
-    3. A group so large that its bracket would still hold more than
-       ``histogram_limit`` values is narrowed first: its bracket's rows get
-       a finer summary, repeatedly, until the bracket is small.
-
-    Groups without usable values give ``n = 0`` and null quantiles.
+    2. The draws are joined to one row per group that holds all its brackets.
+       Values below a bracket are only counted; the few inside one are counted
+       per distinct value.  Both are partial aggregates.
+    3. Each bracket is divided into equal parts.  A running count over the
+       parts finds the one that holds the k-th value, and only that part's
+       values are put in order.
+
+    Groups without usable values give ``n = 0`` and null quantiles.  The small
+    tables in between are written below the checkpoint folder on every call,
+    so a later call always sees the draws as they are then.
     """
     keys = list(keys)
     base = draws.select(*keys, F.when(usable(value), F.col(value)).alias("_v"))
     margin = 3.0 / accuracy
     pcts = [x for p in probs.values() for x in (max(p - margin, 0.0), min(p + margin, 1.0))]
-    stats = materialize(
+    stats = staged_table(
         base.groupBy(*keys).agg(
             F.count("_v").alias("n"),
             F.min("_v").alias("_min"),
             F.max("_v").alias("_max"),
             F.percentile_approx("_v", pcts, accuracy).alias("_q"),
-        )
+        ),
+        "quantile-groups",
     )
-    parts = []
-    for i, (name, p) in enumerate(probs.items()):
-        lo = F.col("_min") if p - margin <= 0 else F.col("_q")[2 * i]
-        hi = F.col("_max") if p + margin >= 1 else F.col("_q")[2 * i + 1]
-        width = F.ceil(F.col("n") * F.lit(8.0 / accuracy)) + 2
-        parts.append(
-            F.struct(
-                F.lit(name).alias("_name"),
-                nearest_rank(p, F.col("n")).alias("_k"),
-                lo.alias("_lo"),
-                hi.alias("_hi"),
-                F.lit(None).cast("double").alias("_ulo"),
-                F.lit(None).cast("double").alias("_uhi"),
-                width.cast("bigint").alias("_width"),
-            )
+    brackets = [
+        F.struct(
+            F.lit(i).alias("i"),
+            (F.col("_min") if p - margin <= 0 else F.col("_q")[2 * i]).alias("lo"),
+            (F.col("_max") if p + margin >= 1 else F.col("_q")[2 * i + 1]).alias("hi"),
         )
-    targets = (
-        stats.where(F.col("n") > 0)
-        .select(*keys, F.explode(F.array(*parts)).alias("_t"))
-        .select(*keys, "_t.*")
+        for i, p in enumerate(probs.values())
+    ]
+    groups = stats.where(F.col("n") > 0).select(
+        *[F.col(k).alias(f"_k{j}") for j, k in enumerate(keys)], F.array(*brackets).alias("_brackets")
     )
+    same = reduce(lambda x, y: x & y, [F.col(k).eqNullSafe(F.col(f"_k{j}")) for j, k in enumerate(keys)])
+    rows = base.where(F.col("_v").isNotNull()).join(bounded_broadcast(groups, stats.count(), TARGET_BROADCAST_ROWS), same)
 
-    found = []
-    for _ in range(max_rounds):
-        current = materialize(targets)
-        small = F.col("_width") <= histogram_limit
-        sizes = {r["_small"]: r["count"] for r in current.groupBy(small.alias("_small")).count().collect()}
-        if sizes.get(True):
-            found.append(_pick_from_histogram(_bracket_rows(base, current.where(small), sizes[True], keys), keys))
-        if not sizes.get(False):
-            break
-        targets = _narrow(_bracket_rows(base, current.where(~small), sizes[False], keys), keys, accuracy)
-    else:
-        raise RuntimeError(f"quantile brackets still too wide after {max_rounds} rounds")
-    if not found:
-        found.append(
-            stats.limit(0).select(
-                *keys, F.lit(None).cast("string").alias("_name"), F.lit(None).cast("double").alias("_value")
-            )
-        )
+    below = rows.groupBy(*keys).agg(
+        F.array(*[F.count_if(F.col("_v") < F.col("_brackets")[i]["lo"]) for i in range(len(probs))]).alias("_below")
+    )
+    inside = F.filter("_brackets", lambda b: (F.col("_v") >= b["lo"]) & (F.col("_v") <= b["hi"]))
+    # Infinite or equal ends leave no width to divide; such a bracket is one part.
+    share = F.try_divide(F.col("_v") - F.col("_b.lo"), F.col("_b.hi") - F.col("_b.lo"))
+    part = F.when(F.isnan(share) | share.isNull(), 0).otherwise(F.floor(share * (BRACKET_PARTS - 1)))
+    values = staged_table(
+        rows.select(*keys, "_v", F.explode(inside).alias("_b"))
+        .groupBy(*keys, F.col("_b.i").alias("_i"), part.cast("int").alias("_part"), "_v")
+        .agg(F.count(F.lit(1)).alias("_c")),
+        "quantile-brackets",
+    )
+
+    rank = F.element_at(F.array(*[nearest_rank(p, F.col("n")) for p in probs.values()]), F.col("_i") + 1)
+    wanted = _null_safe_join(stats.select(*keys, "n"), below, keys).select(
+        *keys, "n", "_below", F.explode(F.sequence(F.lit(0), F.lit(len(probs) - 1))).alias("_i")
+    ).select(*keys, "_i", (rank - F.col("_below")[F.col("_i")]).alias("_rank"))
 
-    picked = reduce(DataFrame.unionByName, found)
-    wide = picked.groupBy(*keys).agg(
-        *[F.max(F.when(F.col("_name") == name, F.col("_value"))).alias(name) for name in probs]
+    target = [*keys, "_i"]
+    parts = values.groupBy(*target, "_part").agg(F.sum("_c").alias("_c"))
+    chosen = _null_safe_join(_with_rows_before(parts, "_part", target), wanted, target)
+    chosen = chosen.where((F.col("_before") < F.col("_rank")) & (F.col("_rank") <= F.col("_before") + F.col("_c"))).select(
+        *target, "_part", (F.col("_rank") - F.col("_before")).alias("_rank")
     )
-    out = stats.select(*keys, "n").join(wide, keys, "left")
+    within = _null_safe_join(values, chosen, [*target, "_part"])
+    found = _with_rows_before(within, "_v", target).where(
+        (F.col("_before") < F.col("_rank")) & (F.col("_rank") <= F.col("_before") + F.col("_c"))
+    )
+    wide = found.groupBy(*keys).agg(*[F.max(F.when(F.col("_i") == i, F.col("_v"))).alias(name) for i, name in enumerate(probs)])
+    out = _null_safe_join(stats.select(*keys, "n"), wide, keys, "left")
     # Every group with values must have found every quantile; the check
     # rides on a key column, which every consumer keeps.
-    missing = reduce(lambda a, b: a | b, [F.col(name).isNull() for name in probs])
+    missing = reduce(lambda x, y: x | y, [F.col(name).isNull() for name in probs])
     guarded_key = F.when(
         (F.col("n") > 0) & missing,
         F.raise_error(F.lit("a quantile fell outside its bracket")),
@@ -132,86 +117,17 @@ def exact_quantiles(
     return out.select(guarded_key.alias(keys[0]), *keys[1:], "n", *probs)
 
 
-def _width_bound(rank_width: Column, distinct: Column) -> Column:
-    """Upper estimate of the distinct values inside a bracket.
+def _with_rows_before(counts: DataFrame, order: str, target: list[str]) -> DataFrame:
+    """Add ``_before``: the rows of a target that come before each of its buckets."""
+    earlier = Window.partitionBy(*target).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+    return counts.withColumn("_before", F.coalesce(F.sum("_c").over(earlier), F.lit(0)))
 
-    The bracket's rank width bounds its rows; the distinct values of the
-    whole universe (HyperLogLog, 2% error, padded) bound them too, which
-    keeps heavily tied brackets from being narrowed forever.  The estimate
-    only chooses between counting and narrowing, never the result.
-    """
-    return F.least(rank_width, F.ceil(distinct * F.lit(1.1)) + 10)
 
-
-def _bracket_rows(base: DataFrame, targets: DataFrame, n_targets: int, keys: list[str]) -> DataFrame:
-    """Usable draws inside each target's universe, up to its bracket's top."""
-    tb = bounded_broadcast(targets, n_targets, TARGET_BROADCAST_ROWS)
-    in_universe = (F.col("_ulo").isNull() | (F.col("_v") >= F.col("_ulo"))) & (
-        F.col("_uhi").isNull() | (F.col("_v") <= F.col("_uhi"))
-    )
-    return (
-        base.where(F.col("_v").isNotNull())
-        .join(tb, keys)
-        .where(in_universe & (F.col("_v") <= F.col("_hi")))
-    )
-
-
-def _pick_from_histogram(rows: DataFrame, keys: list[str]) -> DataFrame:
-    """The k-th value of each target from counts of the distinct bracket values.
-
-    Values below the bracket fall in one null bucket that sorts first, so a
-    running count over the buckets reaches ``k`` exactly at the k-th value.
-    """
-    bucket = F.when(F.col("_v") >= F.col("_lo"), F.col("_v"))
-    hist = rows.groupBy(*keys, "_name", "_k", bucket.alias("_b")).agg(F.count(F.lit(1)).alias("_c"))
-    running = Window.partitionBy(*keys, "_name").orderBy(F.col("_b").asc_nulls_first()).rowsBetween(
-        Window.unboundedPreceding, Window.currentRow
-    )
-    return (
-        hist.withColumn("_cum", F.sum("_c").over(running))
-        .where(F.col("_b").isNotNull() & (F.col("_cum") >= F.col("_k")))
-        .groupBy(*keys, "_name")
-        .agg(F.min("_b").alias("_value"))
-    )
-
-
-def _narrow(rows: DataFrame, keys: list[str], accuracy: int) -> DataFrame:
-    """Tighter brackets for targets whose bracket holds too many values.
-
-    The bracket becomes the new universe, the rank is taken relative to it,
-    and a summary on a grid of percentiles over the bracket's values gives
-    the new bracket around that rank.
-    """
-    grid = REFINE_GRID
-    inside = F.when(F.col("_v") >= F.col("_lo"), F.col("_v"))
-    agg = rows.groupBy(*keys, "_name", "_k", "_lo", "_hi").agg(
-        F.count_if(F.col("_v") < F.col("_lo")).alias("_below"),
-        F.count(inside).alias("_size"),
-        F.min(inside).alias("_min"),
-        F.max(inside).alias("_max"),
-        F.percentile_approx(inside, [i / grid for i in range(grid + 1)], accuracy).alias("_q"),
-        F.approx_count_distinct(inside, 0.02).alias("_distinct"),
-    )
-    margin = 3.0 / accuracy
-    k = F.col("_k") - F.col("_below")
-    share = k / F.col("_size")
-    i_lo = F.floor((share - margin) * grid).cast("int")
-    i_hi = F.ceil((share + margin) * grid).cast("int")
-    lo = F.when(i_lo <= 0, F.col("_min")).otherwise(F.element_at("_q", i_lo + 1))
-    hi = F.when(i_hi >= grid, F.col("_max")).otherwise(F.element_at("_q", i_hi + 1))
-    width = _width_bound(
-        F.ceil(F.col("_size") * ((i_hi - i_lo) / F.lit(float(grid)) + 2.0 / accuracy)) + 2, F.col("_distinct")
-    )
-    return agg.select(
-        *keys,
-        "_name",
-        k.cast("bigint").alias("_k"),
-        lo.alias("_lo"),
-        hi.alias("_hi"),
-        F.col("_lo").alias("_ulo"),
-        F.col("_hi").alias("_uhi"),
-        width.cast("bigint").alias("_width"),
-    )
+def _null_safe_join(left: DataFrame, right: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
+    """Join on ``keys``, where null equals null, keeping one copy of them."""
+    named = right.withColumnsRenamed({k: f"_r{j}" for j, k in enumerate(keys)})
+    same = reduce(lambda x, y: x & y, [F.col(k).eqNullSafe(F.col(f"_r{j}")) for j, k in enumerate(keys)])
+    return left.join(named, same, how).drop(*[f"_r{j}" for j in range(len(keys))])
 
 
 def approx_quantiles(

@@ -84,8 +84,10 @@ def incremental_trend_history(
         ("production_date", *SERIES_KEY),
     ).select(*HISTORY_COLUMNS)
 
-    if removed or not index_store.path_exists(spark, f"{history_path}/_SUCCESS"):
-        # Weeks vanished (or there is no table yet): write the whole history.
+    # A changed week may have lost all its rows: its new winners have no Rt draws.
+    emptied = [d for d in changed if current_rows[d][3] == 0 and d in stored_rows]
+    if removed or emptied or not index_store.path_exists(spark, f"{history_path}/_SUCCESS"):
+        # Weeks vanished or lost their rows (or there is no table yet): write the whole history.
         everything = growth_probability(draws.select(*runs.TASK_KEY, "production_date", *SERIES_KEY, "value"),
                                         ("production_date", *SERIES_KEY)).select(*HISTORY_COLUMNS)
         everything.write.mode("overwrite").partitionBy("production_date").parquet(history_path)

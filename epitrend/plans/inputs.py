@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from epitrend.operators import runs
-from epitrend.sources.tables import read_table, row_count, table_path
+from epitrend.sources.tables import read_table
 
 DEFAULT_PRODUCTION_DATE = "2025-01-29"
 
@@ -43,4 +43,4 @@ def winners(
 
 def document_count(spark: SparkSession, root: str) -> int:
     """Number of metadata documents: a proven upper bound on winning runs."""
-    return row_count(spark, table(spark, root, "run_metadata"), table_path(root, "run_metadata"))
+    return table(spark, root, "run_metadata").count()

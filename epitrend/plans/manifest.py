@@ -12,7 +12,6 @@ from epitrend.functions.run_time import run_at_instant, run_at_status
 from epitrend.operators import runs
 from epitrend.operators.combine import one_row
 from epitrend.plans.inputs import DEFAULT_PRODUCTION_DATE, document_count, table, winners
-from epitrend.sources.tables import row_count, table_path
 
 MANIFEST_COLUMNS = (
     "job_id",
@@ -236,7 +235,7 @@ def missing_series(spark: SparkSession, root: str, lo=runs.DEFAULT_LO, hi=runs.D
     """
     w = winners(spark, root, lo, hi).frame
     all_locations = table(spark, root, "locations")
-    n_locations = row_count(spark, all_locations, table_path(root, "locations"))
+    n_locations = all_locations.count()
     pairs = w.select("disease", "production_date").distinct()
     grid = pairs.crossJoin(runs.bounded_broadcast(all_locations.select("geo_value", "name"), n_locations))
     return grid.join(

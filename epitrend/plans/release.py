@@ -17,9 +17,12 @@ Steps, in order, each writing one output under
 
 Existing outputs raise unless ``overwrite``; production runs require it.  A
 failed write raises and leaves the index untouched, because the index is
-written last.  With ``resume`` a step whose output is complete (has its
-``_SUCCESS`` marker) is skipped, so a rerun after a stop finishes the
-missing outputs, and the index is advanced at most once per release.
+written last.
+
+Every release run is an attempt with an id of its own, and notes each output
+it completes under ``_attempts/<id>``.  ``resume`` continues the latest
+attempt: it skips what that attempt wrote, writes everything else anew, even
+over complete outputs of an older attempt, and advances the index once.
 """
 
 from __future__ import annotations
@@ -32,7 +35,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from epitrend.functions.calendar import as_date, release_friday_of
+from epitrend.functions.calendar import as_date, release_friday
 from epitrend.functions.diseases import REVIEW_DISEASES
 from epitrend.operators import release_index as idx
 from epitrend.operators import runs
@@ -52,15 +55,12 @@ DEFAULT_RELEASE_NAME = "2025-01-29"
 
 
 def default_out_root(spark: SparkSession, name: str) -> str:
-    """A fresh output folder in shared storage when the caller names none.
+    """A fresh output folder in the cluster's checkpoint folder when the caller names none.
 
-    Uses the cluster's checkpoint folder, else the SQL warehouse folder.
+    Raises when no checkpoint folder is set, since any other default could be
+    a folder of one machine.
     """
-    try:
-        base = checkpoint_root(spark)
-    except RuntimeError:
-        base = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
-    return f"{base}/epitrend-{name}-{uuid.uuid4().hex[:12]}"
+    return f"{checkpoint_root(spark)}/epitrend-{name}-{uuid.uuid4().hex[:12]}"
 
 
 @dataclass
@@ -82,6 +82,7 @@ class Release:
     store_root: str | None = None
     counts: dict = field(default_factory=dict)
     ran: set = field(default_factory=set)
+    attempt: str = ""
 
     @property
     def folder(self) -> str:
@@ -98,13 +99,27 @@ class Release:
     def index_folder(self) -> str:
         return self.index_root or f"{self.out_root.rstrip('/')}/production_index"
 
-    def done(self, path: str) -> bool:
-        return self.resume and index_store.path_exists(self.spark, f"{path}/_SUCCESS")
+    def begin(self) -> None:
+        """Start an attempt, or take up the latest one when resuming."""
+        latest = f"{self.folder}/_attempts/latest"
+        self.attempt = (self.resume and _read_marker(self.spark, latest)) or uuid.uuid4().hex
+        _write_marker(self.spark, latest, self.attempt)
+
+    def note(self, name: str) -> str:
+        """Where this attempt notes that it completed an output."""
+        return f"{self.folder}/_attempts/{self.attempt}/{name}"
+
+    def done(self, name: str, path: str) -> bool:
+        """Whether this attempt already wrote the output, and it is still there."""
+        return self.resume and _read_marker(self.spark, self.note(name)) == path and index_store.path_exists(
+            self.spark, f"{path}/_SUCCESS"
+        )
 
     def step(self, name: str, path: str, write) -> str:
         """Run one write unless resuming past it; record the output."""
-        if not self.done(path):
+        if not self.done(name, path):
             write(path)
+            _write_marker(self.spark, self.note(name), path)
             self.ran.add(name)
         self.written.append((name, path))
         return path
@@ -149,7 +164,7 @@ def write_merged(rel: Release, manifest: DataFrame, n: int, name: str) -> DataFr
         merged = run_store.read_task_files(rel.spark, rel.store_root, manifest, name)
     else:
         rows = table(rel.spark, rel.root, name)
-        if not rel.done(path):
+        if not rel.done(name, path):
             require_task_rows(w, rows, name)
         merged = rows.join(w.tasks(), list(runs.TASK_KEY), "left_semi")
     # Row and task counts are gathered while the rows are written, not by
@@ -226,11 +241,16 @@ def write_trends(rel: Release, merged_samples: DataFrame) -> DataFrame:
 
 
 def current_index(rel: Release) -> DataFrame:
-    """Newest version among the seed table and the versions saved by releases."""
-    seed = table(rel.spark, rel.root, "index_versions").select("version", "created_at", "release_date", "run_date")
+    """The newest index before this release.
+
+    With an index folder given, its saved versions alone count, and an empty
+    folder is an empty index; else the ``index_versions`` table counts too.
+    """
     saved = index_store.read_versions(rel.spark, rel.index_folder())
-    versions = seed if saved is None else seed.unionByName(saved)
-    return idx.latest_version(versions)
+    if rel.index_root:
+        return rel.spark.createDataFrame([], idx.INDEX_SCHEMA) if saved is None else idx.latest_version(saved)
+    seed = table(rel.spark, rel.root, "index_versions").select("version", "created_at", "release_date", "run_date")
+    return idx.latest_version(seed if saved is None else seed.unionByName(saved))
 
 
 def _read_marker(spark: SparkSession, path: str) -> str | None:
@@ -245,7 +265,7 @@ def _write_marker(spark: SparkSession, path: str, value: str) -> None:
 
 
 def advance(rel: Release, manifest: DataFrame, now: dt.datetime | None = None) -> str | None:
-    """Add a new index version for this release, exactly once.
+    """Add a new index version for this attempt, exactly once.
 
     The version's path is recorded as pending before it is written and as
     done after; a rerun finding a pending version that was completely
@@ -253,8 +273,8 @@ def advance(rel: Release, manifest: DataFrame, now: dt.datetime | None = None) -
     """
     if not rel.production:
         return None
-    done_marker = f"{rel.folder}/_index_version"
-    pending_marker = f"{rel.folder}/_index_pending"
+    done_marker = rel.note("index_version")
+    pending_marker = rel.note("index_pending")
     done = _read_marker(rel.spark, done_marker)
     if done:
         rel.written.append(("index_version", done))
@@ -268,8 +288,9 @@ def advance(rel: Release, manifest: DataFrame, now: dt.datetime | None = None) -
     info = review_week(rel, manifest).agg(F.min(run_date).alias("d"), F.count_distinct(run_date).alias("n")).first()
     if info["n"] > 1:
         warnings.warn(f"winning runs span {info['n']} UTC run dates; using the earliest", stacklevel=2)
-    friday = release_friday_of(rel.today)
-    update = rel.spark.createDataFrame([(friday, info["d"])], idx.INDEX_SCHEMA)
+    update = rel.spark.createDataFrame([(rel.today, info["d"])], idx.INDEX_SCHEMA).withColumn(
+        "release_date", release_friday("release_date")
+    )
     new_index = idx.upsert(current_index(rel), update)
     stamp = now or dt.datetime.now(dt.timezone.utc)
     path = f"{rel.index_folder()}/version={index_store.version_name(stamp)}"
@@ -300,6 +321,7 @@ def _write_counts(rel: Release, manifest_rows: int, path: str) -> None:
 
 def run_release(rel: Release) -> DataFrame:
     _check_settings(rel)
+    rel.begin()
     manifest, n = write_manifest(rel)
     merged_samples = write_merged(rel, manifest, n, "samples")
     merged_summaries = write_merged(rel, manifest, n, "summaries")

@@ -8,7 +8,7 @@ import warnings
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from epitrend.functions.calendar import as_date, release_friday, release_friday_of
+from epitrend.functions.calendar import as_date, release_friday
 from epitrend.operators import release_index as idx
 from epitrend.operators import runs
 from epitrend.plans.inputs import DEFAULT_PRODUCTION_DATE, table, winners
@@ -61,7 +61,7 @@ def advance_index(
     version the index starts empty.
     """
     p = as_date(production_date)
-    friday = release_friday_of(as_date(today))
+    friday = release_friday(F.lit(as_date(today)))
     w = winners(spark, root, lo, hi, p).frame
     dates = week_run_dates(w)
     info = dates.select("_run_dates").first()
@@ -70,9 +70,9 @@ def advance_index(
             f"winners of {p} span {info['_run_dates']} UTC run dates; using the earliest",
             stacklevel=2,
         )
-    update = dates.select(F.lit(friday).alias("release_date"), "run_date")
+    update = dates.select(friday.alias("release_date"), "run_date")
     if info is None:
-        update = spark.createDataFrame([(friday, None)], idx.INDEX_SCHEMA)
+        update = spark.range(1).select(friday.alias("release_date"), F.lit(None).cast("date").alias("run_date"))
     versions = table(spark, root, "index_versions")
     return idx.upsert(idx.latest_version(versions), update)
 

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -21,3 +23,15 @@ def checkpoint_root(spark: SparkSession) -> str:
             "executor can reach (shared storage on a cluster)"
         )
     return root.rstrip("/")
+
+
+def staged_table(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` to a folder of its own below the checkpoint folder and read it back.
+
+    For a small table that several steps of one job reuse.  Each call writes
+    anew, so no later job sees old rows.
+    """
+    spark = df.sparkSession
+    path = f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)

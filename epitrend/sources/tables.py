@@ -86,61 +86,18 @@ def required_columns(name: str) -> dict[str, str]:
     return dict(REQUIRED[name])
 
 
-_ROW_COUNTS: dict[tuple, int] = {}
-
-
-def _content_key(spark: SparkSession, path: str) -> tuple | None:
-    """Total bytes, file count and modification time of a path, or None."""
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(p):
-        return None
-    summary = fs.getContentSummary(p)
-    return (path, summary.getLength(), summary.getFileCount(), fs.getFileStatus(p).getModificationTime())
-
-
-def row_count(spark: SparkSession, df: DataFrame, path: str) -> int:
-    """Row count of a stored table, remembered while its files stay the same.
-
-    Counting a Parquet table reads only footers, and the result is reused by
-    later jobs in the same session as long as the table's size, file count
-    and modification time are unchanged.
-    """
-    key = _content_key(spark, path)
-    if key is not None and key in _ROW_COUNTS:
-        return _ROW_COUNTS[key]
-    n = df.count()
-    if key is not None:
-        _ROW_COUNTS[key] = n
-    return n
-
-
 def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
-_TABLES: dict[tuple, DataFrame] = {}
-
-
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Read one input table and check its required columns.
+    """Read one input table as it is now and check its required columns.
 
     Columns whose stored type differs from the declared one (for example a
     dictionary-encoded category, or an INT count) are cast at this boundary;
-    everything else passes through unchanged.  The DataFrame (a lazy plan,
-    not data) is reused by later jobs of the session while the table's
-    files stay the same, which saves re-reading footers for every job.
+    everything else passes through unchanged.
     """
-    path = table_path(root, name)
-    key = _content_key(spark, path)
-    memo = (spark.sparkContext.applicationId, id(spark), key) if key is not None else None
-    if memo is not None and memo in _TABLES:
-        return _TABLES[memo]
-    df = _read_checked(spark, path, name)
-    if memo is not None:
-        _TABLES[memo] = df
-    return df
+    return _read_checked(spark, table_path(root, name), name)
 
 
 def _read_checked(spark: SparkSession, path: str, name: str) -> DataFrame:

@@ -7,6 +7,7 @@ import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
+from epitrend.operators import quantiles
 from epitrend.operators.quantiles import approx_quantiles, exact_quantiles
 
 PROBS = {"q025": 0.025, "q25": 0.25, "q50": 0.5, "q75": 0.75, "q975": 0.975}
@@ -33,13 +34,14 @@ def make_groups(seed=7):
     return groups
 
 
-@pytest.mark.parametrize("accuracy, limit", [(10_000, 200_000), (50, 40), (200, 12)])
-def test_exact_quantiles_match_brute_force(spark, accuracy, limit):
+@pytest.mark.parametrize("accuracy, parts", [(10_000, 1024), (50, 7), (200, 1)])
+def test_exact_quantiles_match_brute_force(spark, monkeypatch, accuracy, parts):
+    monkeypatch.setattr(quantiles, "BRACKET_PARTS", parts)
     groups = make_groups()
     rows = [(g, v) for g, vals in groups.items() for v in vals]
     df = spark.createDataFrame(rows, "g string, value double")
     out = {
-        r.g: r for r in exact_quantiles(df, ["g"], PROBS, accuracy=accuracy, histogram_limit=limit).collect()
+        r.g: r for r in exact_quantiles(df, ["g"], PROBS, accuracy=accuracy).collect()
     }
     assert set(out) == set(groups)
     for g, vals in groups.items():
@@ -63,7 +65,7 @@ values = st.one_of(st.none(), st.floats(allow_nan=True, allow_infinity=False, wi
 def test_exact_quantiles_on_generated_groups(spark, groups):
     rows = [(g, v) for g, vals in groups.items() for v in vals] or [("a", None)]
     df = spark.createDataFrame(rows, "g string, value double")
-    out = {r.g: r for r in exact_quantiles(df, ["g"], PROBS, accuracy=100, histogram_limit=8).collect()}
+    out = {r.g: r for r in exact_quantiles(df, ["g"], PROBS, accuracy=100).collect()}
     for g, vals in groups.items():
         if not vals:
             continue

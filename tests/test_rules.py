@@ -7,7 +7,7 @@ import warnings
 import pytest
 from pyspark.sql import functions as F
 
-from epitrend.functions.calendar import release_friday, release_friday_of
+from epitrend.functions.calendar import release_friday
 from epitrend.functions.categories import growth_share, threshold_category, trend_category
 from epitrend.functions.run_time import parse_instant_literal, run_at_instant, run_at_status
 from epitrend.operators import release_index as idx
@@ -20,12 +20,11 @@ FRIDAY_CASES = [(D(2025, 1, d), D(2025, 1, 31)) for d in range(25, 32)] + [
 ] + [(D(2025, 2, 8), D(2025, 2, 14))]
 
 
-def test_release_friday_column_and_parameter(spark):
+def test_release_friday_column(spark):
     df = spark.createDataFrame(FRIDAY_CASES, "in_date date, want_date date")
     got = df.select("want_date", release_friday("in_date").alias("got")).collect()
     assert len(got) == 15
     assert all(r.want_date == r.got for r in got)
-    assert all(release_friday_of(i) == w for i, w in FRIDAY_CASES)
 
 
 def _index(spark, rows):
@@ -79,6 +78,13 @@ RUN_AT_CASES = [
     (None, None, "null_run_at"),
     ("2025-02-30T10:00:00-0500", None, "bad_run_at"),
     ("yesterday", None, "bad_run_at"),
+    ("2025-01-29T23:59:59+2359", dt.datetime(2025, 1, 29, 0, 0, 59), None),
+    ("2025-01-29T23:30:60-0500", None, "bad_run_at"),
+    ("2025-01-29T23:30:00+9999", None, "bad_run_at"),
+    ("2025-01-29T23:30:00+0560", None, "bad_run_at"),
+    ("2025-01-29T23:30:00-2400", None, "bad_run_at"),
+    ("2025-01-29T23:30:00-0500\n", None, "bad_run_at"),
+    ("2025-01-29T23:30:00\n", None, "bad_run_at"),
 ]
 
 

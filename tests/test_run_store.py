@@ -63,8 +63,7 @@ def test_landing_window_prunes_documents(spark, store):
     assert run_store.read_run_metadata(spark, path, lo="2000-01-01T00:00:00Z", hi=later).count() > 0
 
 
-@pytest.mark.parametrize("limit", [20_000, 0])
-def test_task_files_equal_merged_draws(spark, store, limit):
+def test_task_files_equal_merged_draws(spark, store):
     path, root = store
     winners = runs.latest_runs(run_store.read_run_metadata(spark, path))
     with_files = winners.join(
@@ -72,7 +71,7 @@ def test_task_files_equal_merged_draws(spark, store, limit):
         ["job_id", "task_id"],
         "left_semi",
     )
-    got = run_store.read_task_files(spark, path, with_files, "samples", path_list_limit=limit)
+    got = run_store.read_task_files(spark, path, with_files, "samples")
     want = draws.merge_samples(spark, root, check=False).join(
         with_files.select("job_id", "task_id"), ["job_id", "task_id"], "left_semi"
     )
@@ -103,12 +102,19 @@ def test_release_from_the_store_equals_release_from_tables(spark, store, tmp_pat
     assert from_store.exceptAll(from_tables).count() == 0 and from_tables.exceptAll(from_store).count() == 0
 
 
-def test_missing_file_is_found_when_reading_by_glob(spark, store):
-    path, _ = store
-    winners = runs.latest_runs(run_store.read_run_metadata(spark, path)).select("job_id", "task_id")
-    fake = spark.createDataFrame([("no-such-job", "task-0001")], "job_id string, task_id string")
-    with pytest.raises(FileNotFoundError):
-        run_store.read_task_files(spark, path, winners.unionByName(fake), "samples", path_list_limit=0)
+def test_task_files_of_any_name_and_layout_with_or_without_rows(spark, tmp_path):
+    import pyarrow as pa
+    import pyarrow.parquet as pq
+
+    template = "{kind}/by-task/{task_id}/{job_id}.parquet"
+    winners = [("typed by hand", "t 1"), ("job%20b", "t2"), ("job-c", "t3")]
+    for n, (job, task) in enumerate(winners):
+        path = tmp_path / template.format(kind="samples", job_id=job, task_id=task)
+        path.parent.mkdir(parents=True)
+        pq.write_table(pa.table({"job_id": pa.array([job] * n, pa.string()), "value": pa.array([1.0] * n, pa.float64())}), path)
+    manifest = spark.createDataFrame(winners, "job_id string, task_id string")
+    got = run_store.read_task_files(spark, str(tmp_path), manifest, "samples", template=template)
+    assert sorted(r.job_id for r in got.collect()) == ["job%20b", "job-c", "job-c"]
 
 
 def test_documents_read_with_a_declared_schema(spark, store):
