@@ -52,12 +52,18 @@ class Similarity:
 
 @dataclass(frozen=True)
 class Band:
-    """Set sizes from ``least`` to ``most`` and their segments."""
+    """Set sizes from ``least`` to ``most`` and their segments.
+
+    ``spare`` of the plain segments are more than the differences need.  Two
+    similar sets then agree in more than ``spare`` of them, so a set with no
+    more empty ones than that need not sign those.
+    """
 
     least: int
     most: int
     plain: int
     wide: int
+    spare: int
 
 
 def size_bands(limit: Similarity, sets: dict[int, int], largest: int) -> list[Band]:
@@ -66,14 +72,19 @@ def size_bands(limit: Similarity, sets: dict[int, int], largest: int) -> list[Ba
     while least <= largest:
         most = max(least, int(least * _BAND))
         differences = limit.most_differences(2 * most)
-        wide = np.arange(differences // 2 + 1)
-        plain = differences + 1 - 2 * wide
+        # Every mix of wide and spare segments on a grid; the plain ones make up the rest.
+        few = np.unique(np.linspace(0, (differences + 1) // 2, 40).astype(int))
+        more = np.unique(np.r_[0, np.geomspace(1, 20 + differences / 5, 30).astype(int)])
+        wide, spare = (x.ravel() for x in np.meshgrid(few, more))
+        plain = differences + 1 - 2 * wide + spare
         mean = least / (plain + _WIDER * wide)
-        # Sets agree by accident where both segments are empty, or as good as empty.
-        accidents = plain * np.exp(-2 * mean) + wide * (np.exp(-_WIDER * mean) * (1 + _WIDER * mean)) ** 2
+        # Sets agree by accident where both sign empty segments, plain or wide, or as good as empty wide ones.
+        empty = plain * np.exp(-mean)
+        often = np.exp(-np.maximum(0, spare + 1 - empty) ** 2 / (2 * (empty + spare / 3 + 1e-9)))
+        accidents = np.minimum(plain, 1) * often**2 + wide * (np.exp(-_WIDER * mean) * (1 + _WIDER * mean)) ** 2
         cost = plain + wide * (_WIDER * mean + 1) + _ACCIDENT * sets.get(len(bands), 0) * accidents
         best = int(np.argmin(cost))
-        bands.append(Band(least, most, int(plain[best]), int(wide[best])))
+        bands.append(Band(least, most, int(plain[best]), int(wide[best]), int(spare[best])))
         least = most + 1
     return bands
 
@@ -88,8 +99,7 @@ def _sign(shingles: np.ndarray, owner: np.ndarray, sizes: np.ndarray, band: np.n
     ``shingles`` are those of all sets in turn, sorted within each; ``owner``
     names the set of each shingle and ``band`` the band each set is signed for.
     """
-    plain, wide = np.array([(b.plain, b.wide) for b in bands]).T
-    plain, wide = plain[band], wide[band]
+    plain, wide, spare = np.array([(b.plain, b.wide, b.spare) for b in bands])[band].T
     units = plain + _WIDER * wide
     segments = plain + wide
     first = np.cumsum(segments) - segments
@@ -102,12 +112,16 @@ def _sign(shingles: np.ndarray, owner: np.ndarray, sizes: np.ndarray, band: np.n
     starts = np.flatnonzero(np.diff(segment, prepend=-1))
     total[segment[starts]] = np.add.reduceat(value, starts)
     sets = np.repeat(np.arange(len(sizes)), segments)
+    blank = np.ones(len(total), dtype=bool)
+    blank[segment[starts]] = False
+    blank &= np.arange(len(total)) - first[sets] < plain[sets]
+    signed = ~blank | (np.bincount(sets, blank, minlength=len(sizes)) > spare)[sets]
     # The same shingles in another segment or band must not agree.
     place = mix((band[sets].astype(np.uint64) << np.uint64(32)) + (np.arange(len(total)) - first[sets]).astype(np.uint64) + np.uint64(1))
     less_one = unit >= own_plain
     at = segment[less_one]
-    signatures = np.concatenate([total + place, total[at] - value[less_one] + place[at]])
-    return mix(signatures).view(np.int64), np.concatenate([sets, owner[less_one]])
+    signatures = np.concatenate([(total + place)[signed], total[at] - value[less_one] + place[at]])
+    return mix(signatures).view(np.int64), np.concatenate([sets[signed], owner[less_one]])
 
 
 def similar_sets(sets: list[np.ndarray], n: int, limit: Similarity) -> np.ndarray:
