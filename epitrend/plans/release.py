@@ -216,13 +216,22 @@ def write_review(rel: Release, manifest: DataFrame, merged_summaries: DataFrame)
         snap.format_snapshot(obs, r, cutoff, "raw_obs_data"),
         snap.format_snapshot(obs, previous, cutoff, "raw_obs_data_prev_wk"),
     )
+    ow = rel.overwrite or rel.resume
+    reviewed = F.col("disease").isin(*REVIEW_DISEASES)
+
+    def saved(name: str, df: DataFrame) -> DataFrame:
+        """Written once; every disease's tables read it back."""
+        path = rel.step(name, f"{rel.internal}/review/{name}", lambda p: sinks.write_parquet(df.where(reviewed), p, ow))
+        return rel.spark.read.parquet(path)
+
+    compared = saved("snapshot_comparison", comparison)
+    pivoted = saved("wide_summaries", summ.wide_summaries(merged_summaries.where(reviewed)))
     for disease in REVIEW_DISEASES:
-        wide = summ.wide_summaries(merged_summaries.where(F.col("disease") == disease))
-        cmp = comparison.where(F.col("disease") == disease)
+        wide = pivoted.where(F.col("disease") == disease)
+        cmp = compared.where(F.col("disease") == disease)
         slug = disease.lower().replace("-", "").replace(" ", "_")
         observed = summ.observed_and_modeled(cmp, wide)
         intervals = summ.interval_rows(wide, cmp)
-        ow = rel.overwrite or rel.resume
         rel.step(f"review_observations_{slug}", f"{rel.internal}/review/{slug}/observations",
                  lambda p, df=observed: sinks.write_parquet(df, p, ow))
         rel.step(f"review_intervals_{slug}", f"{rel.internal}/review/{slug}/intervals",

@@ -1,10 +1,11 @@
 """Incremental jobs on Structured Streaming.
 
 Each job reads an input table as an unbounded file stream, keeps a
-streaming aggregate in Spark's checkpointed state store, and rewrites its
+streaming aggregate in Spark's checkpointed state store, and writes its whole
 result table after every micro-batch (complete output mode through
-``foreachBatch``).  Rewriting the whole result is idempotent, so replaying a
-batch after a failure cannot double count; the checkpoint records which
+``foreachBatch``), each time to a folder of its own, so readers of the one
+before are not disturbed.  Writing the whole result is idempotent: replaying a
+batch after a failure cannot double count.  The checkpoint records which
 input files were consumed, so a restart resumes without losing any.  The
 aggregates are order-insensitive (maxima, sums, counts), so the final table
 does not depend on arrival order or batch sizes.  Result sizes are bounded by
@@ -29,11 +30,20 @@ from epitrend.sources.tables import table_path
 
 @dataclass
 class StreamTarget:
-    """Where a streaming job keeps its result table and its progress."""
+    """Where a streaming job keeps its result tables, one folder per batch, and its progress."""
 
     output: str
     checkpoint: str
 
+    def read(self, spark: SparkSession) -> DataFrame:
+        """The newest result that was written completely."""
+        done = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{self.output}/batch-*/_SUCCESS")
+        fs = done.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        found = [(s.getModificationTime(), s.getPath().getParent().toString()) for s in fs.globStatus(done) or ()]
+        if not found:
+            raise FileNotFoundError(f"no complete result below {self.output}")
+        return spark.read.parquet(max(found)[1])
+
 
 def _is_file(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
@@ -59,10 +69,10 @@ def source(spark: SparkSession, path: str, max_files_per_trigger: int | None = N
 
 
 def run_complete(aggregated: DataFrame, finish, target: StreamTarget) -> None:
-    """Process everything available, rewriting the result table after each batch."""
+    """Process everything available, writing the whole result after each batch."""
 
-    def write_batch(batch: DataFrame, _batch_id: int) -> None:
-        finish(batch).write.mode("overwrite").parquet(target.output)
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        finish(batch).write.mode("overwrite").parquet(f"{target.output}/batch-{batch_id:012d}")
 
     query = (
         aggregated.writeStream.outputMode("complete")
@@ -114,7 +124,7 @@ def stream_run_manifest(
     t = _target(spark, "stream-run-manifest", target)
     meta = source(spark, table_path(root, "run_metadata"), max_files_per_trigger)
     run_complete(run_manifest_stream(meta, lo, hi), _finish_manifest, t)
-    return spark.read.parquet(t.output)
+    return t.read(spark)
 
 
 def snapshot_totals_stream(obs: DataFrame) -> DataFrame:
@@ -142,7 +152,7 @@ def stream_snapshot_totals(
     t = _target(spark, "stream-snapshot-totals", target)
     obs = source(spark, table_path(root, "observations"), max_files_per_trigger)
     run_complete(snapshot_totals_stream(obs), _finish_totals, t)
-    return spark.read.parquet(t.output)
+    return t.read(spark)
 
 
 def trend_stream(samples: DataFrame) -> DataFrame:
@@ -168,4 +178,4 @@ def stream_trend_categories(
     t = _target(spark, "stream-trend-categories", target)
     samples = source(spark, table_path(root, "samples"), max_files_per_trigger)
     run_complete(trend_stream(samples), _finish_trends, t)
-    return spark.read.parquet(t.output)
+    return t.read(spark)
