@@ -168,3 +168,62 @@ def national_consistency(spark: SparkSession, root: str, report_date=DEFAULT_REP
         )
         .withColumn("difference", F.col("national") - F.col("states"))
     )
+
+
+def revision_sources(spark: SparkSession, root: str) -> DataFrame:
+    """Why counts changed since last week's snapshot: facilities that joined or left, and revised reports.
+
+    A snapshot is compared with the one seven days before it, over dates that
+    both cover: 56 to 8 days before the later one.  A count changes by what
+    joining facilities add, what leaving ones take away, and the revisions of
+    those in both snapshots.
+    """
+    obs = table(spark, root, "observations")
+    week = snap.PREVIOUS_WEEK_DAYS
+    taken, day = F.col("report_date"), F.col("reference_date")
+
+    def covered(later):
+        return day.between(F.date_sub(later, snap.LOOKBACK_DAYS), F.date_sub(later, week + 1))
+
+    as_current, as_previous = covered(taken), covered(F.date_add(taken, week))
+    facility = ("report_date", "geo_value", "disease", "facility_id")
+    per_snapshot = snap.reviewable(obs).groupBy(*facility).agg(
+        F.count_if(as_current).alias("_cur_rows"),
+        F.count_if(as_previous).alias("_prev_rows"),
+        F.coalesce(F.sum(F.when(as_current, F.col("value"))), F.lit(0)).alias("_cur"),
+        F.coalesce(F.sum(F.when(as_previous, F.col("value"))), F.lit(0)).alias("_prev"),
+    )
+    # Each snapshot is the later one of a pair and the earlier one of the next.
+    none = F.lit(0).cast("bigint")
+    sides = F.array(
+        F.struct(taken.alias("report_date"), F.col("_cur_rows"), none.alias("_prev_rows"), F.col("_cur"), none.alias("_prev")),
+        F.struct(F.date_add(taken, week).alias("report_date"), none.alias("_cur_rows"), F.col("_prev_rows"), none.alias("_cur"), F.col("_prev")),
+    )
+    measures = ("_cur_rows", "_prev_rows", "_cur", "_prev")
+    both = (
+        per_snapshot.select("geo_value", "disease", "facility_id", F.explode(sides).alias("_side"))
+        .select("geo_value", "disease", "facility_id", "_side.*")
+        .groupBy(*facility)
+        .agg(*[F.sum(c).alias(c) for c in measures])
+    )
+    dates = obs.select("report_date").distinct()
+    paired = dates.join(dates.select(F.date_add("report_date", week).alias("report_date")), "report_date", "left_semi")
+    here, before = F.col("_cur_rows") > 0, F.col("_prev_rows") > 0
+
+    def total(condition, value):
+        return F.coalesce(F.sum(F.when(condition, value)), F.lit(0)).cast("bigint")
+
+    return (
+        both.where(here | before)
+        .join(paired, "report_date", "left_semi")
+        .groupBy("report_date", "geo_value", "disease")
+        .agg(
+            F.sum("_prev").cast("bigint").alias("prev_count"),
+            F.sum("_cur").cast("bigint").alias("cur_count"),
+            F.count_if(here & ~before).alias("joined_facilities"),
+            total(here & ~before, F.col("_cur")).alias("joined_count"),
+            F.count_if(before & ~here).alias("left_facilities"),
+            total(before & ~here, F.col("_prev")).alias("left_count"),
+            total(here & before, F.col("_cur") - F.col("_prev")).alias("revision"),
+        )
+    )
