@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from epitrend.llm.staging import staged
+from epitrend.llm.staging import staged, unused_name
 
 #: Item words in one automaton; bounds what is sent to every executor (about 200 bytes a word).
 MAX_AUTOMATON_WORDS = 500_000
@@ -171,78 +171,80 @@ _FOUND = T.StructType(
         T.StructField("items", T.ArrayType(T.StringType())),
     ]
 )
+#: The same with what is left of the text.
+_CUT = T.StructType([*_FOUND.fields, T.StructField("left", T.StringType())])
 
 
 def find_passages(
-    docs: DataFrame, items: DataFrame, text_col: str = "text", item_col: str = "item_id", item_text_col: str = "text", window: int = 10
+    docs: DataFrame, items: DataFrame, text_col: str = "text", item_col: str = "item_id", item_text_col: str = "text",
+    window: int = 10, found_col: str = "_found", cut: bool = False,
 ) -> DataFrame:
-    """``docs`` with a struct ``_found`` for each row.
+    """``docs`` with a struct ``found_col`` for each row.
 
     It holds ``n_words``, ``spans`` (runs of hit words as [start, end), in order
     and apart) and ``items`` (ids of the items with an occurring window, as
-    sorted strings).  Words are runs of digits, letters and characters beyond
-    ASCII, A-Z in lower case.  An item shorter than ``window`` words is one
-    window; items and documents without words, or null, match nothing.  Equal
-    items are all reported; without items there are no hits.
+    sorted strings), and with ``cut`` also ``left``, the text without the
+    characters from each span's first word to its last (null stays null).  Words
+    are runs of digits, letters and characters beyond ASCII, A-Z in lower case.
+    An item shorter than ``window`` words is one window; items and documents
+    without words, or null, match nothing.  Equal items are all reported; without
+    items there are no hits.
     """
     spark = docs.sparkSession
-    before = None
+    shared = None
     for automaton in _automata(items, item_col, item_text_col, window):
-        if before is not None:  # one automaton at a time is in memory
+        earlier = F.lit(None).cast(_CUT if cut else _FOUND)
+        if shared is not None:  # one automaton at a time is in memory
             docs = staged(docs, "passages")
-            before.destroy()
+            shared.destroy()
+            earlier = F.col(found_col)
         shared = spark.sparkContext.broadcast(automaton)
-        found = _scanner(shared)(F.col(text_col))
-        if before is not None:
-            found = _merged(F.array(F.col("_found"), found))
-        docs, before = docs.withColumn("_found", found), shared
+        docs = docs.withColumn(found_col, _scanner(shared, cut)(F.col(text_col), earlier))
     return docs
 
 
-def _scanner(automaton: Broadcast):
-    @F.pandas_udf(_FOUND)
-    def scan(texts: pd.Series) -> pd.DataFrame:
+def _scanner(automaton: Broadcast, cut: bool):
+    """One function per pass: it scans, adds what earlier passes found, and cuts."""
+
+    @F.pandas_udf(_CUT if cut else _FOUND)
+    def scan(texts: pd.Series, earlier: pd.DataFrame) -> pd.DataFrame:
         rows = []
-        for text in texts:
+        for text, before_spans, before_items in zip(texts, earlier["spans"], earlier["items"]):
             words = normal_words(text)
             spans, names = automaton.value.scan(words)
-            rows.append((len(words), spans, sorted(str(x) for x in names)))
-        return pd.DataFrame(rows, columns=["n_words", "spans", "items"])
-
-    return scan
-
-
-@F.pandas_udf(_FOUND)
-def _merged(each: pd.Series) -> pd.DataFrame:
-    """One result from those of several automata."""
-    rows = []
-    for parts in each:
-        spans: list[list[int]] = []
-        for start, end in sorted((int(s), int(e)) for p in parts for s, e in p["spans"]):
-            if spans and spans[-1][1] >= start:
-                spans[-1][1] = max(spans[-1][1], end)
-            else:
-                spans.append([start, end])
-        rows.append((parts[0]["n_words"], spans, sorted({x for p in parts for x in p["items"]})))
-    return pd.DataFrame(rows, columns=["n_words", "spans", "items"])
-
-
-@F.pandas_udf(T.StringType())
-def _without(texts: pd.Series, spans: pd.Series) -> pd.Series:
-    """Each text without the characters from a span's first word to its last."""
-    out = []
-    for text, cut in zip(texts, spans):
-        if text is None:
-            out.append(None)
-            continue
-        raw = text.encode("utf-8", "surrogatepass")
-        words = [m.span() for m in _WORD.finditer(raw.translate(_NORMALISED))]
-        kept, at = [], 0
-        for start, end in cut:
-            kept.append(raw[at : words[int(start)][0]])
-            at = words[int(end) - 1][1]
-        out.append(b"".join([*kept, raw[at:]]).decode("utf-8", "surrogatepass"))
-    return pd.Series(out, dtype=object)
+            names = {str(x) for x in names}
+            if before_spans is not None and len(before_spans):
+                spans = _united([*spans, *((int(s), int(e)) for s, e in before_spans)])
+                names |= set(before_items)
+            rows.append((len(words), spans, sorted(names), *([_without(text, spans)] if cut else [])))
+        return pd.DataFrame(rows, columns=["n_words", "spans", "items", *(["left"] if cut else [])])
+
+    # So marked, a filter on the result stays above it instead of scanning every text again.
+    return scan.asNondeterministic()
+
+
+def _united(spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
+    """Runs in order and apart that cover the same words."""
+    out: list[tuple[int, int]] = []
+    for start, end in sorted(spans):
+        if out and out[-1][1] >= start:
+            out[-1] = (out[-1][0], max(out[-1][1], end))
+        else:
+            out.append((start, end))
+    return out
+
+
+def _without(text: str | None, spans: list[tuple[int, int]]) -> str | None:
+    """The text without the characters from a span's first word to its last."""
+    if not spans or text is None:
+        return text
+    raw = text.encode("utf-8", "surrogatepass")
+    words = [m.span() for m in _WORD.finditer(raw.translate(_NORMALISED))]
+    kept, at = [], 0
+    for start, end in spans:
+        kept.append(raw[at : words[start][0]])
+        at = words[end - 1][1]
+    return b"".join([*kept, raw[at:]]).decode("utf-8", "surrogatepass")
 
 
 def remove_passages(
@@ -255,12 +257,11 @@ def remove_passages(
     benchmark would remain.  Documents without hits stay as they are, null
     texts included.
     """
-    found = find_passages(docs, items, text_col, window=window, **columns)
-    hit = F.size("_found.spans") > 0
-    hits = F.aggregate("_found.spans", F.lit(0).cast("long"), lambda n, s: n + s[1] - s[0])
-    left = found.where(hits <= max_coverage * F.col("_found.n_words"))
-    cut = _without(F.when(hit, F.col(text_col)), F.col("_found.spans"))
-    return left.withColumn(text_col, F.when(hit, cut).otherwise(F.col(text_col))).select(docs.columns)
+    name = unused_name(docs, "found")
+    found = find_passages(docs, items, text_col, window=window, found_col=name, cut=True, **columns)
+    hits = F.aggregate(f"{name}.spans", F.lit(0).cast("long"), lambda n, s: n + s[1] - s[0])
+    left = found.where(hits <= max_coverage * F.col(f"{name}.n_words"))
+    return left.withColumn(text_col, F.col(f"{name}.left")).select(docs.columns)
 
 
 def benchmark_passages(spark: SparkSession, root: str) -> DataFrame:

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from epitrend.llm.components import connected_components, join_labels
 from epitrend.llm.shingles import mix, shingle_sets
-from epitrend.llm.staging import staged
+from epitrend.llm.staging import staged, unused_name
 
 #: Sets of a family in one tile on average; a task holds two tiles.
 TILE_SETS = 1_024
@@ -153,8 +153,8 @@ def similar_sets(sets: list[np.ndarray], n: int, limit: Similarity) -> np.ndarra
 
 def _digest(own: np.ndarray) -> int:
     """One number for a set; equal sets share it."""
-    value = mix(np.array([own.sum(dtype=np.uint64) + np.uint64(len(own)), np.bitwise_xor.reduce(mix(own))], dtype=np.uint64))
-    return int((value[0] + value[1] * np.uint64(3)).view(np.int64))
+    value = mix(np.array([int(own.sum(dtype=np.uint64)) + len(own) & 0xFFFFFFFFFFFFFFFF, np.bitwise_xor.reduce(mix(own))], dtype=np.uint64))
+    return int((value[:1] + value[1:] * np.uint64(3)).view(np.int64)[0])
 
 
 def similar_documents(
@@ -301,8 +301,12 @@ def similar_documents(
             yield groups(ids, left, own, now[2])
 
     linked = connected_components(dealt.mapInPandas(compare, "a long, b long"))
-    grouped = known.join(linked, F.col("set_id") == F.col("node"), "left").withColumn("group", F.coalesce("component", "set_id"))
-    named = grouped.where("group is not null").groupBy(F.col("group").alias("of")).agg(F.min("doc_id").alias("component_id"))
+    # What the last joins meet is written out first, so that Spark can split the rows of a large group.
+    linked = staged(linked, "linked-sets")
+    grouped = staged(known.join(linked, F.col("set_id") == F.col("node"), "left").withColumn("group", F.coalesce("component", "set_id")), "grouped-sets")
+    named = staged(
+        grouped.where("group is not null").groupBy(F.col("group").alias("of")).agg(F.min("doc_id").alias("component_id")), "named-groups"
+    )
     return grouped.join(named, F.col("group") == F.col("of"), "left").select(
         "doc_id", "n_shingles", "set_id", F.when(F.col("of").isNull(), F.col("doc_id")).otherwise(F.col("component_id")).alias("component_id")
     )
@@ -315,8 +319,9 @@ def keep_one_of_each(docs: DataFrame, words: int = 5, limit: Similarity = Simila
     none, and so do rows that repeat a kept id.
     """
     found = similar_documents(docs, words, limit)
-    others = found.where(~F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.col("doc_id").alias("_other")).distinct()
-    return docs.join(others, docs["doc_id"] == F.col("_other"), "left_anti")
+    other = unused_name(docs, "other")
+    others = found.where(~F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.col("doc_id").alias(other)).distinct()
+    return docs.join(others, F.col("doc_id") == F.col(other), "left_anti")
 
 
 def document_groups(spark: SparkSession, root: str) -> DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import json
 from collections.abc import Callable
-from functools import lru_cache
+from functools import cache, lru_cache
 
 import numpy as np
 
@@ -47,24 +47,29 @@ def _byte_ranks(content: dict) -> dict[bytes, int] | None:
     return {bytes(byte[c] for c in word): i for word, i in vocabulary.items() if word not in added}
 
 
-@lru_cache(maxsize=2)
 def encoder(content: bytes) -> Callable[[str], np.ndarray]:
     """Ids of a text as the ``tokenizers`` library gives them for this JSON file.
 
     No special tokens are added; their strings inside a text get their ids.
     Plain byte-level BPE runs on ``tiktoken``, which gives the same ids several
     times faster; the few texts its pattern engine refuses (a million blanks in
-    a row) and all other files use ``tokenizers`` itself.
+    a row) and all other files use ``tokenizers`` itself, which is built when the
+    first such text comes.  Each task builds an encoder of its own (a fifth of a
+    second), so that no idle worker holds one.
     """
     import tiktoken
-    from tokenizers import Tokenizer
 
-    exact = Tokenizer.from_str(content.decode())
-    exact.no_truncation()
-    exact.no_padding()
+    @cache
+    def exact():
+        from tokenizers import Tokenizer
+
+        built = Tokenizer.from_str(content.decode())
+        built.no_truncation()
+        built.no_padding()
+        return built
 
     def slow(text: str) -> np.ndarray:
-        return np.array(exact.encode(text, add_special_tokens=False).ids, dtype=np.uint32)
+        return np.array(exact().encode(text, add_special_tokens=False).ids, dtype=np.uint32)
 
     parsed = json.loads(content)
     ranks = _byte_ranks(parsed)
