@@ -80,6 +80,8 @@ class Release:
     written: list = field(default_factory=list)
     manifest_rows: int = 0
     store_root: str | None = None
+    #: The store is the only input, and keeps the release index too.
+    store_only: bool = False
     counts: dict = field(default_factory=dict)
     ran: set = field(default_factory=set)
     attempt: str = ""
@@ -97,8 +99,15 @@ class Release:
         return f"{self.folder}/release"
 
     def index_folder(self) -> str:
+        if self.store_only:
+            return f"{self.store_root.rstrip('/')}/production_index"
         return self.index_root or f"{self.out_root.rstrip('/')}/production_index"
 
+    def version_path(self, stamp: dt.datetime) -> str:
+        """Where the index version saved at ``stamp`` goes."""
+        name = index_store.version_name(stamp)
+        return f"{self.index_folder()}/{name}.csv" if self.store_only else f"{self.index_folder()}/version={name}"
+
     def begin(self) -> None:
         """Start an attempt, or take up the latest one when resuming."""
         latest = f"{self.folder}/_attempts/latest"
@@ -132,7 +141,7 @@ def _check_settings(rel: Release) -> None:
 
 def write_manifest(rel: Release) -> tuple[DataFrame, int]:
     if rel.store_root:
-        meta = run_store.read_run_metadata(rel.spark, rel.store_root)
+        meta = run_store.read_documents(rel.spark, rel.store_root).drop("usable")
     else:
         meta = table(rel.spark, rel.root, "run_metadata")
     statuses = run_metadata_status(meta)
@@ -252,11 +261,15 @@ def write_trends(rel: Release, merged_samples: DataFrame) -> DataFrame:
 def current_index(rel: Release) -> DataFrame:
     """The newest index before this release.
 
-    With an index folder given, its saved versions alone count, and an empty
-    folder is an empty index; else the ``index_versions`` table counts too.
+    With an index folder given, or a store as the only input, the versions saved
+    there alone count, and without any the index is empty; else the
+    ``index_versions`` table counts too.
     """
-    saved = index_store.read_versions(rel.spark, rel.index_folder())
-    if rel.index_root:
+    if rel.store_only:
+        saved = run_store.read_saved_index(rel.spark, rel.store_root)
+    else:
+        saved = index_store.read_versions(rel.spark, rel.index_folder())
+    if rel.index_root or rel.store_only:
         return rel.spark.createDataFrame([], idx.INDEX_SCHEMA) if saved is None else idx.latest_version(saved)
     seed = table(rel.spark, rel.root, "index_versions").select("version", "created_at", "release_date", "run_date")
     return idx.latest_version(seed if saved is None else seed.unionByName(saved))
@@ -302,9 +315,9 @@ def advance(rel: Release, manifest: DataFrame, now: dt.datetime | None = None) -
     )
     new_index = idx.upsert(current_index(rel), update)
     stamp = now or dt.datetime.now(dt.timezone.utc)
-    path = f"{rel.index_folder()}/version={index_store.version_name(stamp)}"
+    path = rel.version_path(stamp)
     _write_marker(rel.spark, pending_marker, path)
-    index_store.write_version(new_index, rel.index_folder(), stamp)
+    index_store.write_index(new_index, path)
     _write_marker(rel.spark, done_marker, path)
     rel.written.append(("index_version", path))
     return path
