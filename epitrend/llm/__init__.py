@@ -13,6 +13,9 @@ report job that applies it to the ``documents`` or ``embeddings`` table:
 * ``quality``         -- quality scores from document statistics.
 * ``sharding``        -- stable assignment of rows to weighted shards.
 * ``packing``         -- token sequences of fixed length with little padding.
+* ``lm_scoring``      -- log probabilities of texts by an n-gram model.
+* ``centroid_clusters`` -- vectors clustered around centroids, in integers.
+* ``lexical_search``  -- the documents that match each query best.
 
 Operators take a DataFrame and column names and read nothing else of it, so
 further columns never clash with theirs.
