@@ -27,8 +27,10 @@ from epitrend.llm.quality import held_out
 from epitrend.llm.shingles import mix, word_hashes
 from epitrend.llm.staging import fresh_folder, staged
 
-#: Words looked up at a time; the work arrays take about 150 bytes for each.
+#: Words counted at a time: the more, the fewer counts travel; the work arrays take about 150 bytes for each.
 WORDS_AT_ONCE = 1_000_000
+#: Words scored at a time, with more arrays for each.
+WORDS_SCORED_AT_ONCE = 250_000
 #: Bytes of text whose n-grams one saved range holds on average.
 BYTES_PER_RANGE = 16 << 20
 
@@ -66,7 +68,7 @@ class HashTables:
 
     def save(self, name: str, part: int, keys: np.ndarray, values: np.ndarray) -> None:
         _save(f"{self.folder}/{name}-{part}-keys.npy", keys)
-        _save(f"{self.folder}/{name}-{part}-values.npy", values)
+        _save(f"{self.folder}/{name}-{part}-values.npy", values.astype(np.min_scalar_type(values.max(initial=0))))
 
     def find(self, name: str, keys: np.ndarray, width: int = 1) -> tuple[np.ndarray, np.ndarray]:
         """Values of each key (zeros if absent), and its place within its range (-1 if absent)."""
@@ -87,13 +89,13 @@ class HashTables:
         return values[back], place[back]
 
 
-def _blocks(texts: Iterable[str | None]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+def _blocks(texts: Iterable[str | None], words: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Word hashes of texts, each with its end, and their lengths; a block at a time."""
     group, size = [], 0
     for own in word_hashes(texts):
         group.append(np.append(own, _END))
         size += len(own) + 1
-        if size >= WORDS_AT_ONCE:
+        if size >= words:
             yield np.concatenate(group), np.array([len(x) for x in group])
             group, size = [], 0
     if group:
@@ -189,7 +191,7 @@ def train_ngrams(texts: DataFrame, text_col: str = "text", order: int = 2) -> Ng
 
     def count_words(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for hashes, _ in _blocks(batch["text"]):
+            for hashes, _ in _blocks(batch["text"], WORDS_AT_ONCE):
                 keys, counts = np.unique(hashes, return_counts=True)
                 yield _rows(tables, _GRAMS, 0, keys, np.stack([keys, counts.astype(np.uint64)], axis=1))
 
@@ -214,7 +216,7 @@ def train_ngrams(texts: DataFrame, text_col: str = "text", order: int = 2) -> Ng
 
     def count_grams(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for hashes, sizes in _blocks(batch["text"]):
+            for hashes, sizes in _blocks(batch["text"], WORDS_AT_ONCE):
                 yield gram_rows(order, model.grams(model.ids(hashes)[0], sizes, order), np.ones(len(hashes), dtype=np.int64))
 
     def save(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
@@ -227,7 +229,7 @@ def train_ngrams(texts: DataFrame, text_col: str = "text", order: int = 2) -> Ng
         found = np.concatenate([np.frombuffer(x, dtype=id_type).reshape(-1, level + 1) for x in rows["data"]])
         ids, counts = found[:, :-1], found[:, -1].astype(np.int64)
         keys, counts, first = _sums(_gram_hashes(ids)[1], counts)
-        tables.save(f"grams{level}", part, keys, counts[:, None].astype(np.uint32 if counts.max() < 2**32 else np.int64))
+        tables.save(f"grams{level}", part, keys, counts[:, None])
         ids = ids[first]
         seen = np.bincount(np.minimum(counts, 5), minlength=6)[1:5]
         kinds = np.column_stack([counts, counts == 1, counts == 2, counts > 2]).astype(np.int64)
@@ -264,7 +266,7 @@ def score_texts(docs: DataFrame, model: NgramModel, text_col: str = "text", colu
         known = shared.value
         for batch in batches:
             at = 0
-            for hashes, sizes in _blocks(batch["_text"]):
+            for hashes, sizes in _blocks(batch["_text"], WORDS_SCORED_AT_ONCE):
                 ids, count = known.ids(hashes)
                 text = np.repeat(np.arange(len(sizes)), sizes)
                 base = np.log10((count + 0.1) / (known.tokens + 0.1 * (known.words + 1)))

@@ -54,6 +54,7 @@ class PlainModel:
 @pytest.mark.parametrize("order, at_once, size", [(2, 1_000_000, 16 << 20), (3, 50, 400), (1, 70, 1000)])
 def test_scores_equal_the_definition(spark, monkeypatch, order, at_once, size):
     monkeypatch.setattr(lm_scoring, "WORDS_AT_ONCE", at_once)
+    monkeypatch.setattr(lm_scoring, "WORDS_SCORED_AT_ONCE", at_once)
     monkeypatch.setattr(lm_scoring, "BYTES_PER_RANGE", size)
     rng = random.Random(order)
     known = [prose(rng, rng.randrange(80), 40) for _ in range(60)] + ODD
