@@ -28,6 +28,8 @@ from epitrend.llm.staging import staged
 #: Documents in one tree and in one leaf.
 BLOCK_DOCUMENTS = 4_096
 LEAF_DOCUMENTS = 32
+#: Documents that one task searches.
+DOCUMENTS_PER_TASK = 20_000
 #: Queries times query words in one pass over the documents; bounds what every task holds (16 bytes each).
 WEIGHTS_AT_ONCE = 4_000_000
 
@@ -220,7 +222,9 @@ def _search_group(source: DataFrame, queries: list[list[bytes]], number: int, to
         query = np.repeat(np.arange(len(queries)) + number, [len(s) for s in scores])
         yield pd.DataFrame({"query": query, "doc_id": np.concatenate(ids or [[]]), "score": np.concatenate(scores or [[]])}).astype("int64")
 
-    found = counted.where(F.size("terms") > 0).mapInPandas(search, "query long, doc_id long, score long")
+    # Counts take little room, so the files alone would leave too many documents to a task.
+    dealt = counted.where(F.size("terms") > 0).repartition(-(-documents // DOCUMENTS_PER_TASK) or 1)
+    found = dealt.mapInPandas(search, "query long, doc_id long, score long")
     # At most `top` rows of each task and query meet here.
     place = F.row_number().over(Window.partitionBy("query").orderBy(F.desc("score"), "doc_id"))
     ranked = found.withColumn("rank", place).where(F.col("rank") <= top)
