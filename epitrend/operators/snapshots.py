@@ -52,15 +52,16 @@ def format_all_snapshots(obs: DataFrame, lookback_days: int | None = LOOKBACK_DA
     return sum_counts(rows, ("report_date", *OBS_KEY), value_name)
 
 
-def national_rollup(paired: DataFrame, value_columns: list[str]) -> DataFrame:
+def national_rollup(paired: DataFrame, value_columns: list[str], *keys: str) -> DataFrame:
     """National rows: each count summed over the non-national jurisdictions.
 
     Ready-made national rows of the input are left out of the sum (they stay
-    in the table as they are), and an all-null sum gives 0.
+    in the table as they are), and an all-null sum gives 0.  ``keys`` name
+    further columns that tell totals apart, such as the snapshot.
     """
     return (
         paired.where(F.col("geo_value") != NATIONAL)
-        .groupBy("reference_date", "disease")
+        .groupBy(*keys, "reference_date", "disease")
         .agg(*[F.coalesce(F.sum(c), F.lit(0)).cast("bigint").alias(c) for c in value_columns])
         .withColumn("geo_value", F.lit(NATIONAL))
     )

@@ -156,3 +156,34 @@ def release_run_dates(spark: SparkSession, root: str, lo=runs.DEFAULT_LO, hi=run
         "recorded_run_date",
         F.coalesce(F.col("recorded_run_date") == F.col("first_run_date"), F.lit(False)).alias("agrees"),
     )
+
+
+def index_at_run(spark: SparkSession, root: str) -> DataFrame:
+    """For every model run, the index version in force when it finished and the run date it lists.
+
+    A version is in force from its own time to the next one's.  These spans are cut
+    into days, so that runs meet them on the day: no run is compared with all
+    versions, and no day's runs have to meet in one task.
+    """
+    run = [*runs.TASK_KEY, *runs.SERIES_RUN_KEY, "run_instant"]
+    finished = runs.with_instant(table(spark, root, "run_metadata")).where("run_instant is not null").select(*run).distinct()
+    versions = table(spark, root, "index_versions")
+    # One row per saved version; of those saved at once only the greatest name has a span.
+    following = F.lead("created_at").over(Window.orderBy("created_at", "version"))
+    last_day = finished.agg(F.max(F.to_date("run_instant"))).first()[0]
+    spans = (
+        versions.select("created_at", "version").distinct().withColumn("_until", following)
+        .withColumn("_last", F.least(F.coalesce(F.to_date("_until"), F.lit(last_day).cast("date")), F.lit(last_day).cast("date")))
+        .where(F.to_date("created_at") <= F.col("_last"))
+        .select("version", F.col("created_at").alias("_from"), "_until", F.explode(F.sequence(F.to_date("created_at"), "_last")).alias("_day"))
+    )
+    in_force = (
+        (F.to_date("run_instant") == F.col("_day"))
+        & (F.col("run_instant") >= F.col("_from"))
+        & (F.col("_until").isNull() | (F.col("run_instant") < F.col("_until")))
+    )
+    listed = versions.select("version", F.col("created_at").alias("_from"), "release_date", F.col("run_date").alias("listed_run_date")).distinct()
+    found = finished.join(spans, in_force, "left").withColumn("release_date", release_friday("production_date"))
+    return found.join(listed, ["version", "_from", "release_date"], "left").select(
+        *run[:-1], F.col("run_instant").alias("run_at"), "version", "release_date", "listed_run_date"
+    )

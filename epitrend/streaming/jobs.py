@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from epitrend.functions.categories import trend_category
+from epitrend.functions.diseases import REVIEW_DISEASES, normalize_disease
 from epitrend.operators import runs
 from epitrend.operators import snapshots as snap
 from epitrend.operators.trends import SERIES_KEY, RT
@@ -179,3 +180,48 @@ def stream_trend_categories(
     samples = source(spark, table_path(root, "samples"), max_files_per_trigger)
     run_complete(trend_stream(samples), _finish_trends, t)
     return t.read(spark)
+
+
+def snapshot_pairs_stream(obs: DataFrame) -> DataFrame:
+    """Each day's sums in a snapshot and in the one a week before, as one streaming aggregate.
+
+    A row counts for its own snapshot and as last week's for the next, so both
+    meet under one key whichever arrives first.  A key without a day notes that a
+    snapshot has rows at all.
+    """
+    wanted = (F.col("metric") == snap.COUNT_METRIC) & normalize_disease("disease").isin(*REVIEW_DISEASES)
+
+    def counted(report_date, previous: bool):
+        """The row's place in the pair of ``report_date``, if it lies in the pair's eight weeks."""
+        place = F.struct(report_date.alias("report_date"), F.col("reference_date").alias("day"), F.lit(previous).alias("previous"))
+        return F.when(wanted & (F.col("reference_date") >= F.date_sub(report_date, snap.LOOKBACK_DAYS)), place)
+
+    seen = F.struct(F.col("report_date"), F.lit(None).cast("date").alias("day"), F.lit(False).alias("previous"))
+    places = F.array_compact(F.array(seen, counted(F.col("report_date"), False), counted(F.date_add("report_date", snap.PREVIOUS_WEEK_DAYS), True)))
+    rows = obs.withColumn("_at", F.explode(places))
+    series = [F.when(F.col("_at.day").isNotNull(), c).alias(name) for name, c in (("geo_value", F.col("geo_value")), ("disease", normalize_disease("disease")))]
+    sums = []
+    for name, side in (("current", ~F.col("_at.previous")), ("previous", F.col("_at.previous"))):
+        sums += [F.sum(F.when(side, F.col("value"))).alias(name), F.count(F.when(side, F.lit(1))).alias(f"{name}_rows")]
+    return rows.groupBy(F.col("_at.report_date").alias("report_date"), F.col("_at.day").alias("reference_date"), *series).agg(*sums)
+
+
+def _finish_pairs(batch: DataFrame) -> DataFrame:
+    found = batch.where("reference_date is null").select("report_date")
+    paired_days = found.join(found.select(F.date_add("report_date", snap.PREVIOUS_WEEK_DAYS).alias("report_date")), "report_date")
+    total = lambda c: F.coalesce(F.col(c), F.lit(0)).cast("bigint")
+    paired = batch.where("reference_date is not null and current_rows > 0").join(F.broadcast(paired_days), "report_date").select(
+        "report_date", *snap.OBS_KEY, total("current").alias("raw_obs_data"),
+        F.when(F.col("previous_rows") > 0, total("previous")).alias("raw_obs_data_prev_wk"),
+    )
+    return paired.unionByName(snap.national_rollup(paired, ["raw_obs_data", "raw_obs_data_prev_wk"], "report_date"))
+
+
+def stream_snapshot_pairs(
+    spark: SparkSession, root: str, target: StreamTarget | None = None, max_files_per_trigger: int | None = None,
+) -> DataFrame:
+    """This week's and last week's counts side by side, kept current while rows of both snapshots arrive."""
+    t = _target(spark, "stream-snapshot-pairs", target)
+    obs = source(spark, table_path(root, "observations"), max_files_per_trigger)
+    run_complete(snapshot_pairs_stream(obs), _finish_pairs, t)
+    return t.read(spark)
