@@ -110,11 +110,6 @@ def longest_previous(order: np.ndarray, common: np.ndarray) -> np.ndarray:
     # Positions that share nothing with their neighbours need no search.
     near = np.flatnonzero(common > 0)
     for start, stop in _runs(near):
-        if (common[start:stop] == common[start]).all():
-            # All share one length: each but the smallest has an earlier match of that length.
-            own = order[start - 1 : stop]
-            longest[own[own != own.min()]] = common[start]
-            continue
         own = order[start - 1 : stop].tolist()
         shared = common[start - 1 : stop].tolist()
         for values, between in ((own, shared), (own[::-1], [0, *shared[:0:-1]])):
@@ -144,6 +139,16 @@ def _least_between(shared: list[int], previous: list[int]) -> list[int]:
     return [v if p >= 0 else 0 for v, p in zip(least, previous)]
 
 
+def _shared_with_previous(suffixes: np.ndarray, order: np.ndarray) -> np.ndarray:
+    """How many bytes each suffix shares with the one before it in order, at most their width."""
+    common = np.zeros(len(order), dtype=np.int64)
+    for at in range(1, len(order), 1 << 14):
+        own = order[at - 1 : at + (1 << 14)]
+        differ = suffixes[own[1:]] != suffixes[own[:-1]]
+        common[at : at + len(differ)] = np.where(differ.any(axis=1), differ.argmax(axis=1), suffixes.shape[1])
+    return common
+
+
 def repeated_windows(stretches: list[bytes], length: int) -> list[list[tuple[int, int]]]:
     """For each stretch, its runs of windows (first, last) that occur at another place too."""
     counts = np.array([len(s) - length + 1 for s in stretches])
@@ -159,9 +164,7 @@ def repeated_windows(stretches: list[bytes], length: int) -> list[list[tuple[int
     if len(some):
         suffixes = np.lib.stride_tricks.sliding_window_view(data, length)[start[some]]
         order = np.argsort(suffixes.view(f"S{length}").ravel(), kind="stable")
-        ranked = suffixes.view(f"S{length}").ravel()[order]
-        same = ranked[1:] == ranked[:-1]
-        common = np.r_[0, np.where(same, length, 0)]  # shorter matches don't count here
+        common = _shared_with_previous(suffixes, order)
         earlier = longest_previous(order, common)
         # Numbered from the end, later places become earlier ones.
         later = longest_previous(len(order) - 1 - order, common)[::-1]
@@ -288,7 +291,7 @@ def drop_repeated_strings(
     parts = stretches.join(few.union(many), ["anchor", "digest"]).select(
         "t1", "t2", span(F.col("first") + F.col("from"), F.col("first") + F.col("to") + length)
     )
-    spans = whole.union(parts).groupBy("t1", "t2").agg(F.collect_set("span").alias("spans"))
+    spans = staged(whole.union(parts).groupBy("t1", "t2").agg(F.collect_set("span").alias("spans")), "repeated-spans")
 
     def remove(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
