@@ -157,7 +157,7 @@ def score_documents(docs: DataFrame, labels: DataFrame, folds: int = 5, fold: in
     """``doc_id``, ``held_out`` and ``score`` of every row of ``docs``.
 
     The model learns from ``labels`` (``doc_id``, ``quality`` 0 or 1) outside
-    the held-out fold.  Empty and null texts have statistics like any other;
+    the held-out fold; a document labelled in several rows counts in each.  Empty and null texts have statistics like any other;
     rows that repeat an id are scored each by its own text.
     """
     rows = staged(

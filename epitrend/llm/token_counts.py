@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
-from epitrend.llm.staging import fresh_folder
+from epitrend.llm.staging import fresh_folder, staged
 from epitrend.llm.tokenizers import file_bytes, piece_counter
 
 CACHE = "text_digest binary, tokenizer_digest string, n_tokens long"
@@ -67,14 +67,18 @@ def count_tokens(
         .parquet(cache)
     )
     rows = docs.select(F.col(id_col), F.octet_length(text).cast("long").alias("n_bytes"), digest.alias("text_digest"))
-    return rows.join(stored(), "text_digest").select(id_col, "n_bytes", "n_tokens")
+    # Written out, so that Spark can split the rows of a frequent text in the join.
+    return rows.join(staged(stored(), "known-counts"), "text_digest").select(id_col, "n_bytes", "n_tokens")
 
 
-def document_tokens(spark: SparkSession, root: str) -> DataFrame:
-    """Tokens of every document, and whether they exceed a context of 4096."""
+def document_tokens(spark: SparkSession, root: str, cache: str | None = None) -> DataFrame:
+    """Tokens of every document, and whether they exceed a context of 4096.
+
+    Texts counted before are looked up in ``cache``, if a folder is given.
+    """
     counts = count_tokens(
         spark.read.parquet(f"{root}/documents.parquet"),
         os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"),
-        fresh_folder(spark, "token-counts"),
+        cache or fresh_folder(spark, "token-counts"),
     )
     return counts.withColumn("over_limit", F.col("n_tokens") > 4096)

@@ -112,8 +112,9 @@ def fit_toxicity(
     """Learn from ``labels`` (``doc_id``, ``toxic`` 0 or 1) of the texts in ``docs``.
 
     Of each class at most ``per_class`` documents are read, chosen by a hash of
-    their id and weighted to stand for all.  Without toxic examples no mark is
-    learnt and every score is near zero.
+    their id and weighted to stand for all.  A document labelled in several rows
+    counts in each.  Without toxic examples no mark is learnt and every score is
+    near zero.
     """
     spark = docs.sparkSession
     known = labels.where(F.col("toxic").isin(0, 1)).select("doc_id", "toxic").where(F.col("doc_id").isNotNull())
