@@ -28,8 +28,8 @@ from epitrend.llm.components import connected_components, join_labels
 from epitrend.llm.shingles import mix, shingle_sets
 from epitrend.llm.staging import staged, unused_name
 
-#: Sets of a family in one tile on average; a task holds two tiles.
-TILE_SETS = 1_024
+#: Shingles of a family in one tile on average (8 bytes each); a task holds two tiles.
+TILE_SHINGLES = 2_000_000
 #: Each band's largest size over its smallest.
 _BAND = 1.35
 #: Shingles of an enlarged segment over those of a plain one.
@@ -163,7 +163,7 @@ def similar_documents(
     limit: Similarity = Similarity(80, 100),
     id_col: str = "doc_id",
     text_col: str = "text",
-    tile_sets: int = TILE_SETS,
+    tile_shingles: int = TILE_SHINGLES,
 ) -> DataFrame:
     """``doc_id``, ``n_shingles``, ``set_id`` and ``component_id`` of every row.
 
@@ -239,12 +239,14 @@ def similar_documents(
     families = staged(connected_components(ties), "families")
 
     # One row's text stands for each set of a family.
-    chosen = (
+    chosen = staged(
         known.join(families, F.col("set_id") == F.col("node"))
         .groupBy("set_id", F.col("component").alias("family"))
-        .agg(F.min("doc_id").alias("chosen"))
+        .agg(F.min("doc_id").alias("chosen"), F.max("n_shingles").alias("shingles")),
+        "chosen-texts",
     )
-    tiles = families.groupBy(F.col("component").alias("family")).agg(F.ceil(F.count("*") / tile_sets).cast("int").alias("tiles"))
+    # Every set goes to half of its family's tiles, so the fewer there are, the less is sent.
+    tiles = chosen.groupBy("family").agg(F.ceil(F.sum("shingles") / tile_shingles).cast("int").alias("tiles"))
     texts = source.join(chosen.join(tiles, "family"), F.col("doc_id").eqNullSafe(F.col("chosen"))).select(
         "text", "set_id", "family", "tiles"
     )
