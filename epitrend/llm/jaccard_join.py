@@ -9,9 +9,11 @@ by accident, some are made larger and also signed with each one shingle left
 out, which covers two differences at once; the cheapest mix for the band's
 number of sets is chosen.
 
-Sets tied by signatures form families.  All pairs of a family are checked
-exactly, tile by tile: bit parities refute nearly all that differ too much, and
-the shingles themselves decide the rest.
+Of the sets with a rare signature every pair is tied, unless bit parities show that
+the two differ too much; those with a frequent one are all tied to the smallest.
+Sets tied this way form families.  All pairs of a family are checked exactly,
+tile by tile: parities refute nearly all that differ too much, and the shingles
+themselves decide the rest.
 """
 
 from __future__ import annotations
@@ -30,6 +32,10 @@ from epitrend.llm.staging import staged, unused_name
 
 #: Shingles of a family in one tile on average (8 bytes each); a task holds two tiles.
 TILE_SHINGLES = 2_000_000
+#: Sets with one signature, up to which their pairs are tied one by one.
+RARE = 8
+#: Bits of the parities that tell such pairs apart.
+_SKETCH = 1_024
 #: Each band's largest size over its smallest.
 _BAND = 1.35
 #: Shingles of an enlarged segment over those of a plain one.
@@ -135,8 +141,7 @@ def similar_sets(sets: list[np.ndarray], n: int, limit: Similarity) -> np.ndarra
     bits = 1 << max(9, (4 * most).bit_length())
     parity = np.zeros((len(sets), bits // 64), dtype=np.uint64)
     for row, own in zip(parity, sets):
-        odd = np.bincount((own & np.uint64(bits - 1)).astype(np.int64), minlength=bits) & 1
-        row[:] = np.packbits(odd.astype(np.uint8)).view(np.uint64)
+        row[:] = _parities(own, bits)
     for i in range(n):
         # Each difference flips one bit, so the bits that differ are no more than the shingles that do.
         rest = slice(i + 1, len(sets))
@@ -151,6 +156,12 @@ def similar_sets(sets: list[np.ndarray], n: int, limit: Similarity) -> np.ndarra
     return label
 
 
+def _parities(own: np.ndarray, bits: int) -> np.ndarray:
+    """Whether an odd number of shingles falls on each of ``bits``; each difference of two sets flips one."""
+    odd = np.bincount((own & np.uint64(bits - 1)).astype(np.int64), minlength=bits) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.uint64)
+
+
 def _digest(own: np.ndarray) -> int:
     """One number for a set; equal sets share it."""
     value = mix(np.array([int(own.sum(dtype=np.uint64)) + len(own) & 0xFFFFFFFFFFFFFFFF, np.bitwise_xor.reduce(mix(own))], dtype=np.uint64))
@@ -178,13 +189,20 @@ def similar_documents(
 
     def measure(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            rows = [(len(own), _digest(own) if len(own) else None) for own in shingle_sets(batch["text"], words)]
-            sizes, ids = zip(*rows) if rows else ((), ())
+            rows = [
+                (len(own), _digest(own) if len(own) else None, _parities(own, _SKETCH).view(np.int64))
+                for own in shingle_sets(batch["text"], words)
+            ]
+            sizes, ids, parities = zip(*rows) if rows else ((), (), ())
             yield pd.DataFrame(
-                {"doc_id": batch["doc_id"].astype("Int64"), "n_shingles": sizes, "set_id": pd.array(ids, dtype="Int64")}
+                {
+                    "doc_id": batch["doc_id"].astype("Int64"), "n_shingles": sizes, "set_id": pd.array(ids, dtype="Int64"),
+                    "parities": list(parities),
+                }
             )
 
-    known = staged(source.mapInPandas(measure, "doc_id long, n_shingles long, set_id long"), "shingle-sets")
+    measured = staged(source.mapInPandas(measure, "doc_id long, n_shingles long, set_id long, parities array<long>"), "shingle-sets")
+    known = measured.drop("parities")
     largest = known.agg(F.max("n_shingles")).first()[0] or 0
     plain = size_bands(limit, {}, largest)
     edges = [b.most for b in plain]
@@ -193,7 +211,7 @@ def similar_documents(
     bands = size_bands(limit, {r["band"]: r["count"] for r in counted}, largest)
 
     def sign(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        """Signatures by set; those that agree within a part are sent once, and tied here."""
+        """Signatures by set; one that many sets of a part have is sent once, and they are tied here."""
         for batch in batches:
             for at in range(0, len(batch), 1000):
                 sets = {_digest(own): own for own in shingle_sets(batch["text"].iloc[at : at + 1000], words) if len(own)}
@@ -217,25 +235,39 @@ def similar_documents(
                 order = np.argsort(signature, kind="stable")
                 signature, who = signature[order], ids[who[order]]
                 new = np.r_[True, signature[1:] != signature[:-1]]
-                first = who[np.flatnonzero(new)[np.cumsum(new) - 1]]
-                tied = np.unique(np.stack([who, first], axis=1)[~new & (who != first)], axis=0)
+                group = np.cumsum(new) - 1
+                many = np.bincount(group)[group] > RARE
+                first = who[np.flatnonzero(new)[group]]
+                sent = new | ~many
+                tied = np.unique(np.stack([who, first], axis=1)[~sent & (who != first)], axis=0)
                 yield pd.DataFrame(
                     {
-                        "signature": np.concatenate([signature[new], tied[:, 0]]),
-                        "set_id": np.concatenate([who[new], tied[:, 0]]),
-                        "with": pd.array(np.r_[np.zeros(new.sum(), dtype=np.int64), tied[:, 1]], dtype="Int64"),
-                        "tied": np.r_[np.zeros(new.sum(), dtype=bool), np.ones(len(tied), dtype=bool)],
+                        "signature": np.concatenate([signature[sent], tied[:, 0]]),
+                        "set_id": np.concatenate([who[sent], tied[:, 0]]),
+                        "with": pd.array(np.r_[np.zeros(sent.sum(), dtype=np.int64), tied[:, 1]], dtype="Int64"),
+                        "tied": np.r_[np.zeros(sent.sum(), dtype=bool), np.ones(len(tied), dtype=bool)],
+                        "many": np.r_[many[sent], np.ones(len(tied), dtype=bool)],
                     }
                 )
 
-    signed = source.mapInPandas(sign, "signature long, set_id long, with long, tied boolean")
-    # Every set is tied to the smallest with its signature.
-    least = F.min("set_id").over(Window.partitionBy("tied", "signature").orderBy("set_id"))
-    ties = (
-        signed.withColumn("least", least)
-        .select(F.col("set_id").alias("a"), F.when(F.col("tied"), F.col("with")).otherwise(F.col("least")).alias("b"))
-        .where("a <> b")
+    signed = source.mapInPandas(sign, "signature long, set_id long, with long, tied boolean, many boolean")
+    alike = Window.partitionBy("tied", "signature")
+    groups = signed.select(
+        "*", F.count("*").over(alike).alias("n"), F.min("set_id").over(alike).alias("least"), F.max("many").over(alike).alias("frequent")
     )
+    groups = staged(groups.where("tied or n > 1"), "signature-groups")
+    rare = ~F.col("frequent") & (F.col("n") <= RARE)
+    to_least = groups.where(~rare).select(F.col("set_id").alias("a"), F.when(F.col("tied"), F.col("with")).otherwise(F.col("least")).alias("b"))
+    # At most a few sets in each of these groups.
+    together = groups.where(rare).groupBy("signature").agg(F.collect_set("set_id").alias("sets"))
+    pairs = together.select(F.explode("sets").alias("a"), "sets").select("a", F.explode("sets").alias("b")).where("a > b").distinct()
+    sketches = measured.where("set_id is not null").groupBy("set_id").agg(F.first("n_shingles").alias("size"), F.first("parities").alias("parities"))
+    for side in ("a", "b"):
+        pairs = pairs.join(sketches.select(F.col("set_id").alias(side), F.struct("size", "parities").alias(f"of_{side}")), side)
+    flipped = F.aggregate(F.zip_with("of_a.parities", "of_b.parities", lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda n, x: n + x)
+    # Each difference flips one bit, so no similar pair flips more bits than it may differ in shingles.
+    possible = flipped * (limit.whole + limit.part) <= (F.col("of_a.size") + F.col("of_b.size")) * (limit.whole - limit.part)
+    ties = to_least.where("a <> b").union(pairs.where(possible).select("a", "b"))
     families = staged(connected_components(ties), "families")
 
     # One row's text stands for each set of a family.
