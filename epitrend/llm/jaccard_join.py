@@ -34,8 +34,8 @@ from epitrend.llm.staging import staged, unused_name
 TILE_SHINGLES = 2_000_000
 #: Sets with one signature, up to which their pairs are tied one by one.
 RARE = 8
-#: Bits of the parities that tell such pairs apart.
-_SKETCH = 1_024
+#: Bits for each shingle, at least, in the parities that tell such pairs apart.
+_SKETCH = 2
 #: Each band's largest size over its smallest.
 _BAND = 1.35
 #: Shingles of an enlarged segment over those of a plain one.
@@ -190,7 +190,7 @@ def similar_documents(
     def measure(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             rows = [
-                (len(own), _digest(own) if len(own) else None, _parities(own, _SKETCH).view(np.int64))
+                (len(own), _digest(own) if len(own) else None, _parities(own, 1 << max(9, (_SKETCH * len(own)).bit_length())).view(np.int64))
                 for own in shingle_sets(batch["text"], words)
             ]
             sizes, ids, parities = zip(*rows) if rows else ((), (), ())
@@ -264,8 +264,18 @@ def similar_documents(
     sketches = measured.where("set_id is not null").groupBy("set_id").agg(F.first("n_shingles").alias("size"), F.first("parities").alias("parities"))
     for side in ("a", "b"):
         pairs = pairs.join(sketches.select(F.col("set_id").alias(side), F.struct("size", "parities").alias(f"of_{side}")), side)
-    flipped = F.aggregate(F.zip_with("of_a.parities", "of_b.parities", lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda n, x: n + x)
-    # Each difference flips one bit, so no similar pair flips more bits than it may differ in shingles.
+    xor = lambda x, y: F.zip_with(x, y, lambda i, j: i.bitwiseXOR(j))
+    mine, other = F.col("of_a.parities"), F.col("of_b.parities")
+    # The halves of longer parities make up those of half as many bits.
+    halved = lambda x: xor(F.slice(x, 1, (F.size(x) / 2).cast("int")), F.slice(x, (F.size(x) / 2).cast("int") + 1, (F.size(x) / 2).cast("int")))
+    apart = (
+        F.when(F.size(mine) == F.size(other), xor(mine, other))
+        .when(F.size(mine) == 2 * F.size(other), xor(halved(mine), other))
+        .when(2 * F.size(mine) == F.size(other), xor(mine, halved(other)))
+        .otherwise(F.array().cast("array<long>"))
+    )
+    flipped = F.greatest(F.aggregate(apart, F.lit(0), lambda n, x: n + F.bit_count(x)), F.abs(F.col("of_a.size") - F.col("of_b.size")))
+    # Each difference flips one bit at most, so no similar pair flips more than it may differ in shingles.
     possible = flipped * (limit.whole + limit.part) <= (F.col("of_a.size") + F.col("of_b.size")) * (limit.whole - limit.part)
     ties = to_least.where("a <> b").union(pairs.where(possible).select("a", "b"))
     families = staged(connected_components(ties), "families")
