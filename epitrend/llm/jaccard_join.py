@@ -240,6 +240,7 @@ def similar_documents(
                 first = who[np.flatnonzero(new)[group]]
                 sent = new | ~many
                 tied = np.unique(np.stack([who, first], axis=1)[~sent & (who != first)], axis=0)
+                # Rows of one set in turn compress to little more than their signatures.
                 yield pd.DataFrame(
                     {
                         "signature": np.concatenate([signature[sent], tied[:, 0]]),
@@ -248,7 +249,7 @@ def similar_documents(
                         "tied": np.r_[np.zeros(sent.sum(), dtype=bool), np.ones(len(tied), dtype=bool)],
                         "many": np.r_[many[sent], np.ones(len(tied), dtype=bool)],
                     }
-                )
+                ).sort_values(["tied", "set_id"], kind="stable")
 
     signed = source.mapInPandas(sign, "signature long, set_id long, with long, tied boolean, many boolean")
     alike = Window.partitionBy("tied", "signature")
