@@ -294,15 +294,8 @@ def similar_documents(
         "text", "set_id", "family", "tiles"
     )
 
-    def collect_sets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            own = list(shingle_sets(batch["text"], words))
-            # Another text under the same id is not the one that was chosen.
-            right = [len(s) > 0 and _digest(s) == i for s, i in zip(own, batch["set_id"])]
-            yield batch.drop(columns="text").assign(shingles=[s.tobytes() for s in own])[right]
-
-    sets = texts.mapInPandas(collect_sets, "set_id long, family long, tiles int, shingles binary")
-    # Tile t meets t, t+1, ... up to half way round, so each pair of tiles meets once.
+    # Tile t meets t, t+1, ... up to half way round, so each pair of tiles meets once.  Texts travel, as
+    # they take less room than their shingles.
     own = F.pmod(F.xxhash64("set_id"), F.col("tiles")).cast("int")
     half = F.floor(F.col("tiles") / 2).cast("int")
     meets = F.explode(
@@ -315,33 +308,34 @@ def similar_documents(
         )
     )
     dealt = (
-        sets.select("set_id", "family", "shingles", meets.alias("meets"))
-        .select("family", "meets.*", "set_id", "shingles")
+        texts.select("set_id", "family", "text", meets.alias("meets"))
+        .select("family", "meets.*", "set_id", "text")
         .repartition("family", "tile", "step")
         .sortWithinPartitions("family", "tile", "step", F.desc("left"), "set_id")
     )
 
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        def groups(ids: list[int], left: list[bool], own: list[bytes], step: int) -> pd.DataFrame:
-            once = [i for i in range(len(ids)) if i == 0 or (ids[i], left[i]) != (ids[i - 1], left[i - 1])]
-            n = sum(left[i] for i in once)
-            if n == 0 or len(once) < 2 or step > 0 and n == len(once):
+        def groups(ids: list[int], left: list[bool], own: list[str], step: int) -> pd.DataFrame:
+            # A set comes twice where its id repeats, and another text under the same id is not the one that was chosen.
+            sets = {(not on_left, i): s for i, on_left, s in zip(ids, left, shingle_sets(own, words)) if len(s) and _digest(s) == i}
+            n = sum(not right for right, _ in sets)
+            if n == 0 or len(sets) < 2 or step > 0 and n == len(sets):
                 return pd.DataFrame({"a": [], "b": []})
-            ids = np.array(ids)[once]
-            label = similar_sets([np.frombuffer(own[i], dtype=np.uint64) for i in once], n, limit)
+            ids = np.array([i for _, i in sets])
+            label = similar_sets(list(sets.values()), n, limit)
             linked = label != np.arange(len(label))
             return pd.DataFrame({"a": ids[linked], "b": ids[label[linked]]})
 
         now, ids, left, own = None, [], [], []
         for batch in batches:
-            for family, tile, step, is_left, i, shingles in batch.itertuples(index=False):
+            for family, tile, step, is_left, i, text in batch.itertuples(index=False):
                 if (family, tile, step) != now:
                     if ids:
                         yield groups(ids, left, own, now[2])
                     now, ids, left, own = (family, tile, step), [], [], []
                 ids.append(i)
                 left.append(is_left)
-                own.append(shingles)
+                own.append(text)
         if ids:
             yield groups(ids, left, own, now[2])
 
