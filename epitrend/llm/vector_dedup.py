@@ -1,16 +1,20 @@
 """Find near-duplicate vectors by quantised tile products.
 
-Vectors are dealt into tiles and every two tiles meet once.  A tile holds its
-vectors in 8-bit codes; the product of two tiles estimates all their cosines at
-once, and each vector's measured rounding error bounds how far off an estimate
-can be.  Only pairs that the bound leaves possible are computed in double
-precision.  No pairs leave a task: it returns link counts and, for each linked
-vector, one representative of its group.
+Vectors are dealt into tiles and every two tiles meet once.  Only codes travel:
+each component of a unit vector in 8 bits, 8 more for what that rounding left,
+and the measured length of both rounding errors.  The product of two tiles'
+first codes estimates all their cosines at once, and the errors bound how far off
+an estimate can be.  Pairs that the bound leaves possible are estimated again
+with both codes.  The few that are still open, those nearly at the threshold,
+meet their full vectors and are computed in double precision.  Pairs that are
+decided never leave a task: it returns link counts and, for each linked vector,
+one representative of its group.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -22,39 +26,99 @@ from epitrend.llm.staging import staged
 
 #: Vectors in a tile on average; a task holds two tiles.
 TILE_ROWS = 4_096
-#: Rows of one tile multiplied at a time, and pairs recomputed at a time.
+#: Rows of one tile multiplied at a time, and pairs estimated again at a time.
 _ROWS, _PAIRS = 512, 100_000
+#: Components whose products of 8-bit codes single precision adds up without rounding.
+_EXACT = 1_024
+#: More than the rounding of the double precision steps that compare both codes.
+_DOUBLE = 1e-12
 
 
-def _tile(vectors: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Unit vectors in double precision, their codes and scales, and each one's rounding error."""
-    exact = np.stack(vectors).astype(np.float64)
+class Codes(NamedTuple):
+    """Unit vectors as ``scale * (coarse + fine / 254)``, and how far off they are without and with ``fine``."""
+
+    coarse: np.ndarray
+    fine: np.ndarray
+    scale: np.ndarray
+    coarse_error: np.ndarray
+    fine_error: np.ndarray
+
+
+def unit_vectors(vectors: np.ndarray) -> np.ndarray:
+    """The rows in double precision with length 1."""
+    exact = vectors.astype(np.float64)
     exact /= np.abs(exact).max(axis=1, keepdims=True)  # squares neither overflow nor vanish
-    exact /= np.linalg.norm(exact, axis=1, keepdims=True)
+    return exact / np.linalg.norm(exact, axis=1, keepdims=True)
+
+
+def encode(vectors: np.ndarray) -> Codes:
+    """Codes of the rows of ``vectors``, none of which is zero."""
+    exact = unit_vectors(vectors)
     scale = np.abs(exact).max(axis=1, keepdims=True) / 127
-    codes = np.rint(exact / scale).astype(np.int8)
-    return exact, codes, scale, np.linalg.norm(exact - codes * scale, axis=1)
-
-
-def linked_pairs(a: list[np.ndarray], b: list[np.ndarray], threshold: float) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Positions in ``a`` and ``b`` of all pairs with a cosine of ``threshold`` or more, in parts."""
-    x, x_codes, x_scale, x_error = _tile(a)
-    y, y_codes, y_scale, y_error = (x, x_codes, x_scale, x_error) if b is a else _tile(b)
-    right = (y_codes * y_scale).astype(np.float32).T
-    # |xy - x'y'| <= |x - x'| |y| + |x'| |y - y'|, and single precision adds its own rounding.
-    rounding = x.shape[1] * 2.0**-22
-    widest = y_error.max()
-    for at in range(0, len(x), _ROWS):
-        error = x_error[at : at + _ROWS]
-        estimate = (x_codes[at : at + _ROWS] * x_scale[at : at + _ROWS]).astype(np.float32) @ right
-        least = threshold - rounding - error.max() - (1 + error.max()) * widest
-        i, j = np.divmod(np.flatnonzero(estimate >= np.float32(least - 1e-6)), len(y))
-        possible = estimate[i, j] + rounding + error[i] + (1 + error[i]) * y_error[j] >= threshold
+    coarse = np.rint(exact / scale)
+    fine = np.rint((exact / scale - coarse) * 254)
+    errors = [np.linalg.norm(exact - scale * near, axis=1) for near in (coarse, coarse + fine / 254)]
+    return Codes(coarse.astype(np.int8), fine.astype(np.int8), scale[:, 0], *errors)
+
+
+def _bound(x: np.ndarray, y: np.ndarray) -> np.ndarray:
+    """How far the product of two coded vectors can be off: |xy - x'y'| <= |x - x'| |y| + |x'| |y - y'|."""
+    return x + (1 + x) * y
+
+
+def compare_codes(x: Codes, y: Codes, threshold: float) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Positions in ``x`` and ``y`` of all pairs that can reach ``threshold``, in parts, and whether they surely do."""
+    right = y.coarse.astype(np.float32).T
+    rounding = (8 + right.shape[0] / _EXACT) * 2.0**-23  # of adding up exact sums and scaling them in single precision
+    x_near, y_near = ((c.coarse + c.fine / 254) * c.scale[:, None] for c in (x, y))
+    for at in range(0, len(x.scale), _ROWS):
+        own = slice(at, at + _ROWS)
+        left, error = x.coarse[own].astype(np.float32), x.coarse_error[own]
+        estimate = np.zeros((len(left), right.shape[1]), dtype=np.float32)
+        for c in range(0, left.shape[1], _EXACT):
+            estimate += left[:, c : c + _EXACT] @ right[c : c + _EXACT]
+        estimate *= x.scale[own, None].astype(np.float32)
+        estimate *= y.scale.astype(np.float32)
+        least = threshold - _bound(error.max(), y.coarse_error.max()) - rounding
+        i, j = np.divmod(np.flatnonzero(estimate >= np.float32(least - 1e-6)), right.shape[1])
+        possible = estimate[i, j] + _bound(error[i], y.coarse_error[j]) + rounding >= threshold
         i, j = i[possible] + at, j[possible]
         for part in range(0, len(i), _PAIRS):
             m, n = i[part : part + _PAIRS], j[part : part + _PAIRS]
-            close = np.einsum("ij,ij->i", x[m], y[n]) >= threshold
-            yield m[close], n[close]
+            cosine = np.einsum("ij,ij->i", x_near[m], y_near[n])
+            off = _bound(x.fine_error[m], y.fine_error[n]) + _DOUBLE
+            able = cosine + off >= threshold
+            yield m[able], n[able], (cosine - off >= threshold)[able]
+
+
+def _matrix(vectors: pd.Series) -> np.ndarray:
+    return np.stack(vectors.to_list())
+
+
+def _encoded(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for batch in batches:
+        for length, rows in batch.groupby("length"):
+            codes = encode(_matrix(rows["vector"]))
+            yield pd.DataFrame(
+                {
+                    "node": rows["node"].to_numpy(),
+                    "copies": rows["copies"].to_numpy(),
+                    "length": length,
+                    "coarse": [c.tobytes() for c in codes.coarse],
+                    "fine": [c.tobytes() for c in codes.fine],
+                    "scale": codes.scale,
+                    "coarse_error": codes.coarse_error,
+                    "fine_error": codes.fine_error,
+                }
+            )
+
+
+_CODED = "node long, copies long, length int, coarse binary, fine binary, scale double, coarse_error double, fine_error double"
+
+
+def _decoded(rows: pd.DataFrame) -> Codes:
+    coarse, fine = (np.frombuffer(b"".join(rows[c]), dtype=np.int8).reshape(len(rows), -1) for c in ("coarse", "fine"))
+    return Codes(coarse, fine, *(rows[c].to_numpy() for c in ("scale", "coarse_error", "fine_error")))
 
 
 def _usable(vector: Column) -> Column:
@@ -91,40 +155,69 @@ def near_vectors(
     tiles = max(1, -(-distinct.count() // tile_rows))
     half = tiles // 2
     # Tile t meets t, t+1, ... up to half way round, so each pair of tiles meets once.
-    own = F.pmod(F.xxhash64("node"), F.lit(tiles)).cast("int")
-    steps = F.sequence(F.lit(0), F.lit(half))
-    twice = (F.col("step") == half) & F.lit(tiles % 2 == 0 and tiles > 1)
-    dealt = distinct.select("node", "copies", "vector", F.size("vector").alias("length"), own.alias("tile"))
-    first = dealt.withColumn("step", F.explode(steps)).where(~twice | (F.col("tile") < half)).withColumn("left", F.lit(True))
-    second = (
-        dealt.withColumn("step", F.explode(steps))
-        .withColumn("tile", F.pmod(F.col("tile") - F.col("step"), F.lit(tiles)))
-        .where((F.col("step") > 0) & (~twice | (F.col("tile") < half)))
-        .withColumn("left", F.lit(False))
+    # A vector is on the left where its own tile is t, on the right where t is a step behind.
+    met = (
+        distinct.select("node", "copies", F.size("vector").alias("length"), "vector")
+        .mapInPandas(_encoded, _CODED)
+        .withColumn("place", F.explode(F.sequence(F.lit(-half), F.lit(half))))
+        .withColumn("step", F.abs("place"))
+        .withColumn("left", F.col("place") >= 0)
+        .withColumn("tile", F.pmod(F.pmod(F.xxhash64("node"), F.lit(tiles)) + F.least("place", F.lit(0)), F.lit(tiles)).cast("int"))
+        .drop("place")
     )
+    if tiles % 2 == 0:  # half way round, both tiles would meet from either side
+        met = met.where((F.col("step") < half) | (F.col("tile") < half))
 
     def compare(pair: pd.DataFrame) -> pd.DataFrame:
         pair = pair.sort_values(["left", "node"], ascending=[False, True])
         node, copies = pair["node"].to_numpy(), pair["copies"].to_numpy()
-        vectors, n = pair["vector"].to_list(), int(pair["left"].sum())
-        same = pair["step"].iat[0] == 0
+        n, same = int(pair["left"].sum()), pair["step"].iat[0] == 0
+        empty = pd.DataFrame({"node": [], "links": [], "root": [], "open": []})
         if n == 0 or n == len(node) and not same:
-            return pd.DataFrame({"node": [], "links": [], "root": []})
+            return empty
         label, links = np.arange(len(node)), np.zeros(len(node), dtype=np.int64)
-        left = vectors[:n]
-        for i, j in linked_pairs(left, left if same else vectors[n:], threshold):
+        left, undecided = _decoded(pair[:n]), [empty]
+        for i, j, sure in compare_codes(left, left if same else _decoded(pair[n:]), threshold):
             if same:
-                i, j = i[i < j], j[i < j]
+                once = i < j
+                i, j, sure = i[once], j[once], sure[once]
             else:
                 j = j + n
+            undecided.append(pd.DataFrame({"node": node[i[~sure]], "links": 0, "root": node[j[~sure]], "open": True}))
+            i, j = i[sure], j[sure]
             np.add.at(links, i, copies[j])
             np.add.at(links, j, copies[i])
             join_labels(label, i, j)
         found = links > 0
-        return pd.DataFrame({"node": node[found], "links": links[found], "root": node[label[found]]})
-
-    met = first.unionByName(second).groupBy("tile", "step", "length").applyInPandas(compare, "node long, links long, root long")
-    found = staged(met, "vector-links")
+        linked = pd.DataFrame({"node": node[found], "links": links[found], "root": node[label[found]], "open": False})
+        return pd.concat([linked, *[u for u in undecided if len(u)]])
+
+    def recompute(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for _, pairs in batch.groupby("length"):
+                a, b = unit_vectors(_matrix(pairs["a_vector"])), unit_vectors(_matrix(pairs["b_vector"]))
+                yield pairs.loc[np.einsum("ij,ij->i", a, b) >= threshold, ["a", "b", "a_copies", "b_copies"]]
+
+    compared = staged(
+        met.groupBy("tile", "step", "length").applyInPandas(compare, "node long, links long, root long, open boolean"),
+        "vector-links",
+    )
+    end = lambda side: distinct.select(*[F.col(c).alias(n) for c, n in (("node", side), ("copies", f"{side}_copies"), ("vector", f"{side}_vector"))])
+    close = staged(
+        compared.where("open")
+        .select(F.col("node").alias("a"), F.col("root").alias("b"))
+        .join(end("a"), "a")
+        .join(end("b"), "b")
+        .withColumn("length", F.size("a_vector"))
+        .mapInPandas(recompute, "a long, b long, a_copies long, b_copies long"),
+        "vector-pairs",
+    )
+    found = (
+        compared.where("not open")
+        .select("node", "links", "root")
+        .union(close.select("a", "b_copies", "b"))
+        .union(close.select("b", "a_copies", "b"))
+    )
     groups = connected_components(found.select(F.col("node").alias("a"), F.col("root").alias("b")))
     links = found.groupBy("node").agg(F.sum("links").alias("links"))
     known = (
