@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from epitrend.llm.staging import staged
+from epitrend.llm.staging import staged, unused_name
 
 _SPACE = " \t\n\x0b\f\r"
 _UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
@@ -36,7 +36,8 @@ def drop_shared_lines(
     """``docs`` with shared lines removed from the text, plus two counts.
 
     Every column is kept; ``_n_lines`` counts a text's lines before the
-    removal and ``_n_dropped`` those removed.  Keys shorter than ``min_chars``
+    removal and ``_n_dropped`` those removed; where ``docs`` has a column of that
+    name, the count's name gets more underscores in front.  Keys shorter than ``min_chars``
     code points stay.  A null text becomes the empty text, which is one empty
     line.  Rows that repeat an id count as one document; a null id is below
     all others and counts as one document too.
@@ -86,6 +87,7 @@ def drop_shared_lines(
                   if(k = 0, 0, _drop[k - 1] + 1) + 1,
                   if(k = size(_drop), size(_lines), _drop[k]) - if(k = 0, 0, _drop[k - 1] + 1)))), '\n')
     """
+    n_lines, n_dropped = unused_name(docs, "_n_lines"), unused_name(docs, "_n_dropped")
     out = joined.select("_row", "_drop", F.split(whole, "\n").alias("_lines")).select(
         "_row",
         F.size("_lines").cast("long").alias("_n_lines"),
@@ -94,8 +96,8 @@ def drop_shared_lines(
     )
     return out.select(
         *[F.col("_kept").alias(c) if c == text_col else F.col("_row")[c].alias(c) for c in docs.columns],
-        "_n_lines",
-        "_n_dropped",
+        F.col("_n_lines").alias(n_lines),
+        F.col("_n_dropped").alias(n_dropped),
     )
 
 

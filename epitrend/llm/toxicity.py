@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from epitrend.llm.quality import held_out
+from epitrend.llm.staging import unused_name
 
 #: Labelled documents of each class that a model learns from, at most.
 DOCUMENTS_PER_CLASS = 6_000
@@ -204,7 +205,8 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, text_col: str = "text"
 
     ``score`` is the document's probability; ``sentences`` lists position (from
     0 among the non-empty sentences) and score of those from ``offending`` up.
-    Texts that are null, empty or hold no word score 0.
+    Texts that are null, empty or hold no word score 0.  Where ``docs`` has a
+    column ``_toxicity``, the struct's name gets more underscores in front.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
@@ -216,7 +218,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, text_col: str = "text"
             rows.append((noisy_or(scores), [(i, float(p)) for i, p in enumerate(scores) if p >= offending]))
         return pd.DataFrame(rows, columns=["score", "sentences"])
 
-    return docs.withColumn("_toxicity", scored(F.col(text_col)))
+    return docs.withColumn(unused_name(docs, "_toxicity"), scored(F.col(text_col)))
 
 
 def document_toxicity(spark: SparkSession, root: str) -> DataFrame:

@@ -69,3 +69,9 @@ def test_noisy_or_and_models_without_toxic_examples(spark):
     model = fit_toxicity(docs, spark.createDataFrame([(0, 1, 0)], LABELS))
     assert model == ToxicityModel({}, model.bias)
     assert score_toxicity(docs, model).agg(F.max("_toxicity.score")).first()[0] < 0.01
+
+
+def test_a_column_with_the_name_of_the_toxicity_stays(spark):
+    docs = frame(spark, ["a b. c"]).withColumn("_toxicity", F.lit("mine"))
+    row = score_toxicity(docs, ToxicityModel({}, -12.0)).first()
+    assert row._toxicity == "mine" and row["__toxicity"].score < 0.01

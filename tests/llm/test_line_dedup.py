@@ -54,3 +54,12 @@ def test_odd_texts_repeated_and_null_ids(spark):
 
 def test_empty_table(spark):
     assert drop_shared_lines(frame(spark, [])).count() == 0
+
+
+def test_columns_with_the_names_of_the_counts_stay(spark):
+    shared = "this line is in many documents"
+    docs = frame(spark, [f"{shared}\n{i}" for i in range(3)]).selectExpr("*", "'mine' as _N_lines", "doc_id as __n_lines", "7 as _drop")
+    got = drop_shared_lines(docs)
+    assert got.columns == [*docs.columns, "___n_lines", "_n_dropped"]
+    rows = sorted((r.doc_id, r.text, r._N_lines, r["__n_lines"], r._drop, r["___n_lines"], r._n_dropped) for r in got.collect())
+    assert rows == [(0, "0", "mine", 0, 7, 2, 1), (1, "1", "mine", 1, 7, 2, 1), (2, f"{shared}\n2", "mine", 2, 7, 2, 0)]
