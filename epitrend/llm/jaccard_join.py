@@ -10,7 +10,10 @@ out, which covers two differences at once; the cheapest mix for the band's
 number of sets is chosen.
 
 Of the sets with a rare signature every pair is tied, unless bit parities show that
-the two differ too much; those with a frequent one are all tied to the smallest.
+the two differ too much.  Frequent signatures come from passages that many texts
+share.  Similar sets agree in more segments than a few, so a set with only a few
+frequent signatures meets its partners by a rare one; the others are all tied to
+the smallest.
 Sets tied this way form families.  All pairs of a family are checked exactly,
 tile by tile: parities refute nearly all that differ too much, and the shingles
 themselves decide the rest.
@@ -99,8 +102,11 @@ def _band_of(bands: list[Band], sizes: np.ndarray) -> np.ndarray:
     return np.searchsorted([b.most for b in bands], sizes)
 
 
-def _sign(shingles: np.ndarray, owner: np.ndarray, sizes: np.ndarray, band: np.ndarray, bands: list[Band]) -> tuple[np.ndarray, np.ndarray]:
-    """Signatures of sets and the position of each one's set.
+def _sign(shingles: np.ndarray, owner: np.ndarray, sizes: np.ndarray, band: np.ndarray, bands: list[Band]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Signatures of sets, the position of each one's set, and what that set can spare.
+
+    The last is the band and, in the lower 32 bits, how many signatures of it the
+    set can do without; -1 for signatures that it needs.
 
     ``shingles`` are those of all sets in turn, sorted within each; ``owner``
     names the set of each shingle and ``band`` the band each set is signed for.
@@ -120,14 +126,21 @@ def _sign(shingles: np.ndarray, owner: np.ndarray, sizes: np.ndarray, band: np.n
     sets = np.repeat(np.arange(len(sizes)), segments)
     blank = np.ones(len(total), dtype=bool)
     blank[segment[starts]] = False
-    blank &= np.arange(len(total)) - first[sets] < plain[sets]
-    signed = ~blank | (np.bincount(sets, blank, minlength=len(sizes)) > spare)[sets]
+    is_plain = np.arange(len(total)) - first[sets] < plain[sets]
+    blank &= is_plain
+    room = spare - np.bincount(sets, blank, minlength=len(sizes)).astype(np.int64)
+    signed = ~blank | (room < 0)[sets]
+    can_spare = np.where(is_plain & (room >= 0)[sets], ((band << 32) + room)[sets], -1)
     # The same shingles in another segment or band must not agree.
     place = mix((band[sets].astype(np.uint64) << np.uint64(32)) + (np.arange(len(total)) - first[sets]).astype(np.uint64) + np.uint64(1))
     less_one = unit >= own_plain
     at = segment[less_one]
     signatures = np.concatenate([(total + place)[signed], total[at] - value[less_one] + place[at]])
-    return mix(signatures).view(np.int64), np.concatenate([sets[signed], owner[less_one]])
+    return (
+        mix(signatures).view(np.int64),
+        np.concatenate([sets[signed], owner[less_one]]),
+        np.concatenate([can_spare[signed], np.full(len(at), -1)]),
+    )
 
 
 def similar_sets(sets: list[np.ndarray], n: int, limit: Similarity) -> np.ndarray:
@@ -229,17 +242,17 @@ def similar_documents(
                         break
                     some = np.flatnonzero(reach)
                     part = np.concatenate([own[i] for i in some])
-                    signature, who = _sign(part, np.repeat(np.arange(len(some)), sizes[some]), sizes[some], band[some] + up, bands)
-                    found.append((signature, some[who]))
-                signature, who = (np.concatenate(x) for x in zip(*found))
+                    signature, who, spare = _sign(part, np.repeat(np.arange(len(some)), sizes[some]), sizes[some], band[some] + up, bands)
+                    found.append((signature, some[who], spare))
+                signature, who, spare = (np.concatenate(x) for x in zip(*found))
                 order = np.argsort(signature, kind="stable")
-                signature, who = signature[order], ids[who[order]]
+                signature, who, spare = signature[order], ids[who[order]], spare[order]
                 new = np.r_[True, signature[1:] != signature[:-1]]
                 group = np.cumsum(new) - 1
                 many = np.bincount(group)[group] > RARE
                 first = who[np.flatnonzero(new)[group]]
                 sent = new | ~many
-                tied = np.unique(np.stack([who, first], axis=1)[~sent & (who != first)], axis=0)
+                tied, times = np.unique(np.stack([who, first, spare], axis=1)[~sent & (who != first)], axis=0, return_counts=True)
                 # Rows of one set in turn compress to little more than their signatures.
                 yield pd.DataFrame(
                     {
@@ -248,17 +261,28 @@ def similar_documents(
                         "with": pd.array(np.r_[np.zeros(sent.sum(), dtype=np.int64), tied[:, 1]], dtype="Int64"),
                         "tied": np.r_[np.zeros(sent.sum(), dtype=bool), np.ones(len(tied), dtype=bool)],
                         "many": np.r_[many[sent], np.ones(len(tied), dtype=bool)],
+                        "spare": np.concatenate([spare[sent], tied[:, 2]]),
+                        "times": np.r_[np.ones(sent.sum(), dtype=np.int64), times],
                     }
-                ).sort_values(["tied", "set_id"], kind="stable")
+                ).sort_values(["tied", "set_id", "spare"], kind="stable")
 
-    signed = source.mapInPandas(sign, "signature long, set_id long, with long, tied boolean, many boolean")
+    signed = source.mapInPandas(sign, "signature long, set_id long, with long, tied boolean, many boolean, spare long, times long")
     alike = Window.partitionBy("tied", "signature")
     groups = signed.select(
-        "*", F.count("*").over(alike).alias("n"), F.min("set_id").over(alike).alias("least"), F.max("many").over(alike).alias("frequent")
+        "*", F.count("*").over(alike).alias("n"), F.max("many").over(alike).alias("frequent")
     )
     groups = staged(groups.where("tied or n > 1"), "signature-groups")
     rare = ~F.col("frequent") & (F.col("n") <= RARE)
-    to_least = groups.where(~rare).select(F.col("set_id").alias("a"), F.when(F.col("tied"), F.col("with")).otherwise(F.col("least")).alias("b"))
+    frequent = groups.where(~rare)
+    # A set that can spare all its frequent signatures of a band agrees with every similar one in a rare signature too.
+    needed = frequent.where("spare >= 0").groupBy("set_id", "spare").agg(F.sum("times").alias("times")).where("times > spare & 4294967295")
+    # Those that stand for other sets of their part stay.
+    kept = frequent.where("spare < 0 or many and not tied").unionByName(
+        frequent.where("spare >= 0 and (tied or not many)").join(needed.select("set_id", "spare"), ["set_id", "spare"], "left_semi")
+    )
+    to_least = kept.select(
+        F.col("set_id").alias("a"), F.when(F.col("tied"), F.col("with")).otherwise(F.min("set_id").over(alike)).alias("b")
+    )
     # At most a few sets in each of these groups.
     together = groups.where(rare).groupBy("signature").agg(F.collect_set("set_id").alias("sets"))
     pairs = together.select(F.explode("sets").alias("a"), "sets").select("a", F.explode("sets").alias("b")).where("a > b").distinct()
