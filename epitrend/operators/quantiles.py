@@ -8,12 +8,16 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from epitrend.operators.runs import bounded_broadcast
-from epitrend.session import staged_table
+from epitrend.session import dealt_by, staged_table
 
 # Rows of a bracket table broadcast against the draws (about 300 bytes each).
 TARGET_BROADCAST_ROWS = 500_000
 # Parts a bracket is divided into before its values are put in order.
 BRACKET_PARTS = 1024
+# Rows of a group up to which its values are put in order in one row.
+TOGETHER_ROWS = 1_000_000
+# Parts the groups are dealt to by hash to find those that may be larger.
+SIZE_PARTS = 65_536
 
 
 def usable(value: Column | str = "value") -> Column:
@@ -32,7 +36,35 @@ def exact_quantiles(
 ) -> DataFrame:
     """Nearest-rank quantiles of the usable values of each group, and their count ``n``.
 
-    Exact, without sorting or gathering any group in one task:
+    A group of up to ``TOGETHER_ROWS`` rows is put in order in one row, so its
+    draws are shuffled once.  Larger groups are never gathered; see
+    ``_bracketed_quantiles``.  Groups without usable values give ``n = 0`` and
+    null quantiles.
+    """
+    keys = list(keys)
+    base = draws.select(*keys, F.when(usable(value), F.col(value)).alias("_v"))
+    # A part with few rows holds no large group, so its groups need no count of their own.
+    part = F.pmod(F.xxhash64(*keys), F.lit(SIZE_PARTS))
+    crowded = [r["part"] for r in base.groupBy(part.alias("part")).count().where(F.col("count") > TOGETHER_ROWS).collect()]
+    small = _sorted_quantiles(base.where(~part.isin(crowded)) if crowded else base, keys, probs)
+    if not crowded:
+        return small
+    return small.unionByName(_bracketed_quantiles(base.where(part.isin(crowded)), keys, probs, accuracy))
+
+
+def _sorted_quantiles(base: DataFrame, keys: list[str], probs: dict[str, float]) -> DataFrame:
+    """Quantiles of ``_v`` from each group's values in order."""
+    # Draws move before they are gathered, so that no task gathers many half groups.
+    ordered = dealt_by(base, *keys).groupBy(*keys).agg(F.sort_array(F.collect_list("_v")).alias("_all"))
+    n = F.size("_all").cast("bigint")
+    return ordered.select(
+        *keys, n.alias("n"), *[F.get("_all", (nearest_rank(p, n) - 1).cast("int")).alias(name) for name, p in probs.items()]
+    )
+
+
+def _bracketed_quantiles(base: DataFrame, keys: list[str], probs: dict[str, float], accuracy: int) -> DataFrame:
+    """Quantiles of ``_v``, without sorting or gathering any group in one task.
+
 
     1. One grouped aggregate gives each group's count, extremes and a
        Greenwald-Khanna summary; its quantiles at ``p -/+ 3 / accuracy``
@@ -45,12 +77,8 @@ def exact_quantiles(
        parts finds the one that holds the k-th value, and only that part's
        values are put in order.
 
-    Groups without usable values give ``n = 0`` and null quantiles.  The small
-    tables in between are written below the checkpoint folder on every call,
-    so a later call always sees the draws as they are then.
+    The small tables in between are written out.
     """
-    keys = list(keys)
-    base = draws.select(*keys, F.when(usable(value), F.col(value)).alias("_v"))
     margin = 3.0 / accuracy
     pcts = [x for p in probs.values() for x in (max(p - margin, 0.0), min(p + margin, 1.0))]
     stats = staged_table(

@@ -6,6 +6,7 @@ import random
 import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from epitrend.operators import quantiles
 from epitrend.operators.quantiles import approx_quantiles, exact_quantiles
@@ -34,9 +35,11 @@ def make_groups(seed=7):
     return groups
 
 
+@pytest.mark.parametrize("together", [0, 5_000, 1_000_000])
 @pytest.mark.parametrize("accuracy, parts", [(10_000, 1024), (50, 7), (200, 1)])
-def test_exact_quantiles_match_brute_force(spark, monkeypatch, accuracy, parts):
+def test_exact_quantiles_match_brute_force(spark, monkeypatch, accuracy, parts, together):
     monkeypatch.setattr(quantiles, "BRACKET_PARTS", parts)
+    monkeypatch.setattr(quantiles, "TOGETHER_ROWS", together)
     groups = make_groups()
     rows = [(g, v) for g, vals in groups.items() for v in vals]
     df = spark.createDataFrame(rows, "g string, value double")
@@ -65,9 +68,18 @@ values = st.one_of(st.none(), st.floats(allow_nan=True, allow_infinity=False, wi
 def test_exact_quantiles_on_generated_groups(spark, groups):
     rows = [(g, v) for g, vals in groups.items() for v in vals] or [("a", None)]
     df = spark.createDataFrame(rows, "g string, value double")
-    out = {r.g: r for r in exact_quantiles(df, ["g"], PROBS, accuracy=100).collect()}
-    for g, vals in groups.items():
-        if not vals:
-            continue
-        for name, p in PROBS.items():
-            assert getattr(out[g], name) == brute(vals, p), (g, name)
+    for together in (0, quantiles.TOGETHER_ROWS):
+        with pytest.MonkeyPatch.context() as patch:
+            patch.setattr(quantiles, "TOGETHER_ROWS", together)
+            out = {r.g: r for r in exact_quantiles(df, ["g"], PROBS, accuracy=100).collect()}
+        for g, vals in groups.items():
+            if not vals:
+                continue
+            for name, p in PROBS.items():
+                assert getattr(out[g], name) == brute(vals, p), (g, name)
+
+
+def test_draws_of_ordinary_groups_are_shuffled_once(spark):
+    df = spark.createDataFrame([("a", 1.0), ("b", 2.0)], "g string, value double")
+    plan = exact_quantiles(df, ["g"], PROBS)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1
