@@ -77,8 +77,10 @@ def _bracketed_quantiles(base: DataFrame, keys: list[str], probs: dict[str, floa
        parts finds the one that holds the k-th value, and only that part's
        values are put in order.
 
-    The small tables in between are written out.
+    The rows are read more than once and must be the same each time, so they are
+    written out first, and the small tables in between as well.
     """
+    base = staged_table(base, "quantile-rows")
     margin = 3.0 / accuracy
     pcts = [x for p in probs.values() for x in (max(p - margin, 0.0), min(p + margin, 1.0))]
     stats = staged_table(

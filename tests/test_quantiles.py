@@ -79,6 +79,18 @@ def test_exact_quantiles_on_generated_groups(spark, groups):
                 assert getattr(out[g], name) == brute(vals, p), (g, name)
 
 
+@pytest.mark.parametrize("together", [0, 1_000_000])
+def test_values_may_differ_in_their_last_bits_each_time_they_are_computed(spark, monkeypatch, together):
+    """As sums do whose terms arrive in another order."""
+    monkeypatch.setattr(quantiles, "TOGETHER_ROWS", together)
+    unsteady = F.udf(lambda i: i + random.SystemRandom().random() * 1e-9, "double").asNondeterministic()
+    df = spark.range(300).select((F.col("id") % 3).alias("g"), unsteady("id").alias("value"))
+    for r in exact_quantiles(df, ["g"], PROBS).collect():
+        assert r.n == 100
+        for name, p in PROBS.items():
+            assert getattr(r, name) == pytest.approx(brute(range(r.g, 300, 3), p), abs=1e-6)
+
+
 def test_draws_of_ordinary_groups_are_shuffled_once(spark):
     df = spark.createDataFrame([("a", 1.0), ("b", 2.0)], "g string, value double")
     plan = exact_quantiles(df, ["g"], PROBS)._jdf.queryExecution().executedPlan().toString()
