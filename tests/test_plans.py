@@ -111,7 +111,7 @@ def test_broadcast_only_within_the_bound(spark):
     assert "BroadcastHashJoin" not in outside.split("Initial Plan")[-1]
 
 
-@pytest.mark.parametrize("job", [draws.draw_validation])
+@pytest.mark.parametrize("job", [draws.chain_convergence, draws.draw_validation])
 def test_no_hash_table_holds_every_draw(spark, data_dir, job):
     plan = job(spark, f"{data_dir}/sf0.001")._jdf.queryExecution().executedPlan().toString()
     tables = [line for line in plan.splitlines() if " HashAggregate(keys=" in line]
