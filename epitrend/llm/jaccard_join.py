@@ -26,7 +26,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from epitrend.llm.components import connected_components, join_labels
@@ -45,6 +45,9 @@ _BAND = 1.35
 _WIDER = 3
 #: What one accidental pair costs, in signatures.
 _ACCIDENT = 50.0
+#: Bits in one of Spark's bitmaps, and the bitmaps used to mark ids, at most (8 MB).
+_BITMAP = 32_768
+_BITMAPS = 2_048
 
 
 @dataclass(frozen=True)
@@ -181,6 +184,26 @@ def _digest(own: np.ndarray) -> int:
     return int((value[:1] + value[1:] * np.uint64(3)).view(np.int64)[0])
 
 
+def likely_rows(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """``rows`` without nearly all whose ``doc_id`` is not among ``wanted``, a table of one column.
+
+    No wanted row is lost.  The others go where they are read, before a join moves
+    them: hashes of the wanted ids are marked in bitmaps of bounded size, 64 bits an
+    id, that every task gets.  Past a million ids there are fewer, and more rows stay.
+    """
+    bitmaps = min(_BITMAPS, 1 + wanted.count() * 64 // _BITMAP)
+
+    def place(doc_id: str) -> tuple[Column, Column]:
+        spot = F.pmod(F.xxhash64(doc_id), F.lit(bitmaps * _BITMAP))
+        return F.floor(spot / _BITMAP), spot % _BITMAP
+
+    bitmap, bit = place(wanted.columns[0])
+    marks = wanted.groupBy(bitmap.alias("bitmap")).agg(F.bitmap_construct_agg(bit).alias("marks"))
+    bitmap, bit = place("doc_id")
+    byte = F.conv(F.hex(F.substring("marks", F.floor(bit / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    return rows.join(F.broadcast(marks), bitmap == F.col("bitmap")).where(F.getbit(byte, bit % 8) == 1).select(*rows.columns)
+
+
 def similar_documents(
     docs: DataFrame,
     words: int = 5,
@@ -266,7 +289,7 @@ def similar_documents(
                     }
                 ).sort_values(["tied", "set_id", "spare"], kind="stable")
 
-    signed = source.mapInPandas(sign, "signature long, set_id long, with long, tied boolean, many boolean, spare long, times long")
+    signed = source.mapInPandas(sign, "signature long, set_id long, spare long, with long, tied boolean, many boolean, times long")
     alike = Window.partitionBy("tied", "signature")
     groups = signed.select(
         "*", F.count("*").over(alike).alias("n"), F.max("many").over(alike).alias("frequent")
@@ -314,7 +337,8 @@ def similar_documents(
     )
     # Every set goes to half of its family's tiles, so the fewer there are, the less is sent.
     tiles = chosen.groupBy("family").agg(F.ceil(F.sum("shingles") / tile_shingles).cast("int").alias("tiles"))
-    texts = source.join(chosen.join(tiles, "family"), F.col("doc_id").eqNullSafe(F.col("chosen"))).select(
+    likely = likely_rows(source, chosen.select("chosen"))
+    texts = likely.join(chosen.join(tiles, "family"), F.col("doc_id").eqNullSafe(F.col("chosen"))).select(
         "text", "set_id", "family", "tiles"
     )
 
